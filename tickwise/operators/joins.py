@@ -1,0 +1,19 @@
+"""Join helpers: broadcast a side only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows.
+
+    Counts ``df`` once (use it for small derived tables whose size is bounded
+    by the calendar or a fixed reference table).  Above the limit the hint is
+    left off and Spark plans a shuffle join, which adaptive execution may
+    still turn into a broadcast at run time.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
