@@ -16,8 +16,15 @@ from tickwise.operators import checks, macro, portfolio, reports, returns, risk
 from tickwise.operators import payloads as PL
 from tickwise.plans import tables as T
 
-# Benchmark symbol used by the beta report: the broad index fund.
+# Benchmark symbol used by the beta report and the default symbol of the
+# latest-returns lookup: the broad index fund.
 DEFAULT_BENCHMARK = "ZQIX"
+# Default report window of the in-range reports (inclusive).
+DEFAULT_RANGE = ("2024-01-01", "2024-12-31")
+# Default first trading day counted by the limited anomaly gate.
+DEFAULT_SINCE = "2026-01-01"
+# Default knowledge day of the point-in-time macro view.
+DEFAULT_AS_OF = "2024-06-30"
 
 
 def latest_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,3 +219,30 @@ def day_with_most_rows(df: DataFrame, column: str) -> str:
     """The value of a date column holding the most rows (latest on ties), as ISO text."""
     row = df.groupBy(column).count().orderBy(F.col("count").desc(), F.col(column).desc()).first()
     return row[column].isoformat()
+
+
+def returns_in_range(spark: SparkSession, folder: str) -> DataFrame:
+    return returns_in_range_for(spark, folder, *DEFAULT_RANGE)
+
+
+def anomalies_in_range(spark: SparkSession, folder: str) -> DataFrame:
+    return anomalies_in_range_for(spark, folder, *DEFAULT_RANGE)
+
+
+def anomaly_gate_since_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Anomaly count from :data:`DEFAULT_SINCE` on and whether the gate passes (no raise)."""
+    return anomaly_gate_since_counts(spark, folder, DEFAULT_SINCE)
+
+
+def latest_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return latest_returns_for(spark, folder, DEFAULT_BENCHMARK)
+
+
+def preview_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Preview of the newest snapshot day of the bar lake."""
+    newest = macro.latest_date(T.price_bars(spark, folder), "dt")
+    return preview_bars_for(spark, folder, newest)
+
+
+def macro_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
+    return macro_point_in_time_for(spark, folder, DEFAULT_AS_OF)
