@@ -27,15 +27,22 @@ def choose_responses(raw: DataFrame) -> DataFrame:
 
 
 def classify(responses: DataFrame) -> DataFrame:
-    """Adds ``status``, ``entries`` (distinct date keys, last wins) and bar counts.
+    """Adds ``status``, ``entries`` (distinct date keys, last occurrence wins) and bar counts.
+
+    Each payload is parsed a fixed number of times per row; repeated date keys
+    are resolved by sorting the entries inside the row, never by a shuffle.
 
     ``n_bars`` counts distinct date keys and ``n_bad_bars`` the unusable ones;
     both are 0 unless the status is ok.
     """
     st = P.status(F.col("payload"))
     with_status = responses.withColumn("status", st)
-    entries = F.when(F.col("status") == P.OK, P.distinct_bar_entries(P.series_map(F.col("payload"))))
-    with_entries = with_status.withColumn("entries", entries)
+    ordered = F.when(F.col("status") == P.OK, P.sorted_bar_entries(P.series_map(F.col("payload"))))
+    with_entries = (
+        with_status.withColumn("_ordered", ordered)
+        .withColumn("entries", P.first_per_key(F.col("_ordered")))
+        .drop("_ordered")
+    )
     n_bad = F.size(F.filter(F.col("entries"), lambda e: P.bar_defect(e["k"], e["v"]).isNotNull()))
     return with_entries.select(
         "*",
@@ -86,7 +93,7 @@ def extract_bars(classified: DataFrame) -> DataFrame:
     fields = P.bar_fields(F.col("bar_text"))
     return rows.select(
         "symbol",
-        F.try_to_date(F.col("date_key"), F.lit("yyyy-MM-dd")).alias("date"),
+        F.try_to_date(F.col("date_key"), "yyyy-MM-dd").alias("date"),
         *[P.price_value(fields.getItem(k)).alias(name) for name, k in P.PRICE_FIELDS.items()],
         P.volume_value(fields.getItem(P.FIELD_VOLUME)).alias("volume"),
         "dt",

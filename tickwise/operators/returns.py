@@ -44,7 +44,8 @@ def bar_features(latest: DataFrame, baseline_bars: int = VOLUME_BASELINE_BARS) -
     )
 
 
-def _returns_from_features(features: DataFrame) -> DataFrame:
+def returns_from_features(features: DataFrame) -> DataFrame:
+    """Rows with a previous close: return, volume and volume baseline per bar."""
     kept = features.where(F.col("prev_close").isNotNull())
     return kept.select(
         "symbol",
@@ -58,7 +59,7 @@ def _returns_from_features(features: DataFrame) -> DataFrame:
 
 def daily_returns_from_latest(latest: DataFrame) -> DataFrame:
     """Returns table from one-bar-per-day input."""
-    return _returns_from_features(bar_features(latest)).select(*RETURNS_COLUMNS)
+    return returns_from_features(bar_features(latest)).select(*RETURNS_COLUMNS)
 
 
 def daily_returns(bars: DataFrame) -> DataFrame:
@@ -69,14 +70,16 @@ def daily_returns(bars: DataFrame) -> DataFrame:
     return daily_returns_from_latest(latest_bars(bars))
 
 
-def anomalies_from_latest(
-    latest: DataFrame,
+def flag_anomalies(
+    rows: DataFrame,
     move_threshold: float = BIG_MOVE_THRESHOLD,
     spike_threshold: float = VOLUME_SPIKE_THRESHOLD,
-    baseline_bars: int = VOLUME_BASELINE_BARS,
 ) -> DataFrame:
-    """Anomaly table from one-bar-per-day input."""
-    rows = _returns_from_features(bar_features(latest, baseline_bars))
+    """Keeps feature rows with a big move or a volume spike, adding the multiple and flags.
+
+    ``rows`` hold ``daily_return``, ``volume`` and ``avg_volume_20``.
+    Thresholds are strict and compare unrounded doubles.
+    """
     flagged = rows.select(
         "symbol",
         "trade_date",
@@ -94,6 +97,17 @@ def anomalies_from_latest(
     )
 
 
+def anomalies_from_latest(
+    latest: DataFrame,
+    move_threshold: float = BIG_MOVE_THRESHOLD,
+    spike_threshold: float = VOLUME_SPIKE_THRESHOLD,
+    baseline_bars: int = VOLUME_BASELINE_BARS,
+) -> DataFrame:
+    """Anomaly table from one-bar-per-day input."""
+    rows = returns_from_features(bar_features(latest, baseline_bars))
+    return flag_anomalies(rows, move_threshold, spike_threshold)
+
+
 def anomalies(
     bars: DataFrame,
     move_threshold: float = BIG_MOVE_THRESHOLD,

@@ -408,3 +408,10 @@ FROM (SELECT DISTINCT dt FROM raw_payloads) d, instruments i
 WHERE i.tracked
   AND NOT EXISTS (SELECT 1 FROM raw_payloads r WHERE r.symbol = i.symbol AND r.dt = d.dt)
 """
+
+# Rows per snapshot day of the bar lake, repeats included.
+SNAPSHOT_ROW_COUNTS_SQL = """
+SELECT dt, CAST(count(*) AS BIGINT) AS row_count
+FROM price_bars
+GROUP BY dt
+"""

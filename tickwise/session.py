@@ -1,4 +1,10 @@
-"""Session-level helpers: where shared intermediate data may be written."""
+"""Session-level helpers: recommended settings and where jobs may write.
+
+Jobs that stage intermediate tables, cut lineage or keep streaming progress
+write below one cluster-wide folder, the one the session names in
+``spark.checkpoint.dir``.  They never fall back to a machine-local temporary
+directory, which an executor on another host could not see.
+"""
 
 from __future__ import annotations
 
@@ -6,21 +12,58 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Settings a production session should carry; see :func:`recommended_conf`.
+_RECOMMENDED = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+}
 
-def shared_dir(spark: SparkSession) -> str | None:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``, if any.
 
-    Jobs that cut lineage or stage intermediate tables write below this folder,
-    never to a machine-local temporary directory.
+def recommended_conf() -> dict[str, str]:
+    """Session settings the jobs assume.
+
+    Adaptive execution re-plans joins and coalesces shuffle partitions at run
+    time; dynamic partition overwrite lets a rerun replace only the snapshot
+    days it writes; partition type inference is off so that folder values
+    such as ``symbol=0412345`` stay text.
     """
-    conf = spark.sparkContext.getConf()
-    configured = conf.get("spark.checkpoint.dir", None)
+    return dict(_RECOMMENDED)
+
+
+def apply_recommended(spark: SparkSession) -> None:
+    """Sets the runtime-changeable recommended settings on an existing session."""
+    for k, v in _RECOMMENDED.items():
+        spark.conf.set(k, v)
+
+
+def shared_dir(spark: SparkSession) -> str | None:
+    """The cluster-wide folder named by ``spark.checkpoint.dir``, if any."""
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     return current.rstrip("/") if current else None
 
 
+def work_root(spark: SparkSession) -> str:
+    """Shared folder for a job's own tables; raises when the session names none."""
+    root = shared_dir(spark)
+    if not root:
+        raise RuntimeError(
+            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder "
+            "every executor can reach; jobs write their tables and progress below it"
+        )
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def fresh_subdir(root: str, prefix: str) -> str:
     """A new, unique folder name below ``root`` for one run's output."""
     return f"{root.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
