@@ -132,3 +132,26 @@ def symbol_freshness(instruments: DataFrame, raw: DataFrame, bars: DataFrame) ->
         .join(lake, "symbol", "left")
         .select("symbol", "tracked", "last_fetch_dt", "last_ok_dt", "last_snapshot_dt", "last_trade_date")
     )
+
+
+def encode_responses(bars: DataFrame, dt: str) -> DataFrame:
+    """Encodes bars as vendor responses of snapshot day ``dt``: one JSON document per symbol.
+
+    Each document holds ``"Meta Data"`` and ``"Time Series (Daily)"``, an
+    object from ISO date keys, newest first, to bar objects with text fields.
+    A document gathers one symbol's bars, so its size is bounded by the
+    length of that symbol's history, as a vendor response is.
+    """
+    bar = F.struct(
+        *[F.col(name).cast("string").alias(field) for name, field in P.PRICE_FIELDS.items()],
+        F.col("volume").cast("string").alias(P.FIELD_VOLUME),
+    )
+    entry = F.struct(F.date_format("date", "yyyy-MM-dd").alias("key"), bar.alias("value"))
+    grouped = bars.groupBy("symbol").agg(F.sort_array(F.collect_list(entry), asc=False).alias("entries"))
+    meta = F.struct(
+        F.lit("Daily open, high, low, close and volume").alias("1. Information"),
+        F.col("symbol").alias("2. Symbol"),
+        F.date_format(F.element_at("entries", 1)["key"].cast("date"), "yyyy-MM-dd").alias("3. Last Refreshed"),
+    )
+    document = F.struct(meta.alias("Meta Data"), F.map_from_entries("entries").alias(P.SERIES_KEY))
+    return grouped.select("symbol", F.lit(dt).cast("date").alias("dt"), F.to_json(document).alias("payload"))

@@ -243,8 +243,8 @@ WITH per_dt AS (SELECT DISTINCT symbol, date, open, high, low, close, volume, dt
 SELECT symbol, date AS trade_date,
        count(DISTINCT dt) AS n_snapshots,
        count(DISTINCT (open, high, low, close, volume)) AS n_versions,
-       arg_min(close, dt) AS first_close,
-       arg_max(close, dt) AS last_close
+       arg_min_null(close, dt) AS first_close,
+       arg_max_null(close, dt) AS last_close
 FROM per_dt
 GROUP BY symbol, date
 HAVING count(DISTINCT (open, high, low, close, volume)) >= 2

@@ -52,15 +52,20 @@ def shared_dir(spark: SparkSession) -> str | None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for a job's own tables; raises when the session names none."""
+    """Shared folder for a job's own tables, progress and checkpoints.
+
+    The session's ``spark.checkpoint.dir`` when set; otherwise a folder below
+    the session's warehouse location (``spark.sql.warehouse.dir``), which is
+    where the session already keeps its managed tables.  Either way it is
+    also made the checkpoint folder of the context, so ``checkpoint()`` cuts
+    lineage into the same shared storage.
+    """
     root = shared_dir(spark)
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder "
-            "every executor can reach; jobs write their tables and progress below it"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_tickwise_work"
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
     return root
 
 
