@@ -40,10 +40,10 @@ def classify(responses: DataFrame) -> DataFrame:
     ordered = F.when(F.col("status") == P.OK, P.sorted_bar_entries(P.series_map(F.col("payload"))))
     with_entries = (
         with_status.withColumn("_ordered", ordered)
-        .withColumn("entries", P.first_per_key(F.col("_ordered")))
+        .withColumn("entries", P.with_bar_fields(P.first_per_key(F.col("_ordered"))))
         .drop("_ordered")
     )
-    n_bad = F.size(F.filter(F.col("entries"), lambda e: P.bar_defect(e["k"], e["v"]).isNotNull()))
+    n_bad = F.size(F.filter(F.col("entries"), lambda e: P.bar_defect(e["k"], e["f"]).isNotNull()))
     return with_entries.select(
         "*",
         F.coalesce(F.size("entries").cast("bigint"), F.lit(0).cast("bigint")).alias("n_bars"),
@@ -72,13 +72,14 @@ def _exploded_entries(classified: DataFrame) -> DataFrame:
         "fetch_id",
         F.col("e.k").alias("date_key"),
         F.col("e.v").alias("bar_text"),
+        F.col("e.f").alias("fields"),
     )
 
 
 def bad_bars(classified: DataFrame) -> DataFrame:
     """Every unusable bar of ok responses, with its reason."""
     rows = _exploded_entries(classified.where(F.col("n_bad_bars") > 0))
-    with_reason = rows.withColumn("reason", P.bar_defect(F.col("date_key"), F.col("bar_text")))
+    with_reason = rows.withColumn("reason", P.bar_defect(F.col("date_key"), F.col("fields")))
     return with_reason.where(F.col("reason").isNotNull()).select("symbol", "dt", "date_key", "reason")
 
 
@@ -90,7 +91,7 @@ def extract_bars(classified: DataFrame) -> DataFrame:
     decide what to do with responses holding bad bars before extracting.
     """
     rows = _exploded_entries(classified)
-    fields = P.bar_fields(F.col("bar_text"))
+    fields = F.col("fields")
     return rows.select(
         "symbol",
         F.try_to_date(F.col("date_key"), "yyyy-MM-dd").alias("date"),
