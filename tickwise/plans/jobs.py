@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import curation
-from tickwise.plans import pipeline
+from tickwise.plans import incremental, pipeline
 from tickwise.plans import tables as T
 from tickwise.session import fresh_subdir, work_root
 
@@ -85,3 +85,23 @@ def daily_refresh_for(
 def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Daily refresh of the default day, reporting instead of raising on anomalies."""
     return daily_refresh_for(spark, folder, default_snapshot_day(spark, folder), fail_on_anomalies=False)
+
+
+# Arrival rounds used when replaying a whole bar table through a maintained table.
+REPLAY_ROUNDS = 6
+
+
+def merge_latest_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Replays every snapshot day, newest first, through the one-bar-per-day upsert."""
+    location = f"{_run_folder(spark, 'latest-bars')}/table"
+    bars = T.price_bars(spark, folder)
+    incremental.replay(spark, location, bars, incremental.merge_snapshot_days, REPLAY_ROUNDS, ascending=False)
+    return incremental.read_latest_bars(spark, location)
+
+
+def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Replays every snapshot day in ascending order through the bar-facts table; returns its returns."""
+    location = f"{_run_folder(spark, 'bar-facts')}/table"
+    bars = T.price_bars(spark, folder)
+    incremental.replay(spark, location, bars, incremental.refresh_bar_facts, REPLAY_ROUNDS, ascending=True)
+    return incremental.maintained_returns(spark, location)

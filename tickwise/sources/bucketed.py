@@ -1,0 +1,81 @@
+"""Keyed Parquet tables maintained in place, one hash bucket of symbols at a time.
+
+A maintained table is partitioned by ``bucket = pmod(xxhash64(symbol), n)``.
+An update reads only the buckets its new rows fall in (partition pruning),
+combines them with the new rows, cuts the lineage with a reliable
+checkpoint (the update overwrites the files it has just read), and replaces
+just those buckets with dynamic partition overwrite.  Every other bucket is
+untouched, so the cost of an update follows the symbols it touches, not the
+size of the table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+BUCKET = "bucket"
+DEFAULT_BUCKETS = 32
+
+
+def bucket_of(symbol: Column, n_buckets: int) -> Column:
+    """Stable hash bucket of a symbol."""
+    return F.pmod(F.xxhash64(symbol), F.lit(n_buckets)).cast("int")
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` already holds a table (via the Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path)
+
+
+def read(spark: SparkSession, location: str, schema: StructType, buckets: list[int] | None = None) -> DataFrame:
+    """The table's rows (without the bucket column); only ``buckets`` when given."""
+    full = StructType(list(schema.fields) + [StructField(BUCKET, IntegerType())])
+    if not exists(spark, location):
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(full).parquet(location)
+    if buckets is not None:
+        df = df.where(F.col(BUCKET).isin(buckets))
+    return df.select(*schema.fieldNames())
+
+
+def touched_buckets(rows: DataFrame, n_buckets: int) -> list[int]:
+    """The buckets holding ``rows``' symbols (at most ``n_buckets`` values)."""
+    return sorted(r[0] for r in rows.select(bucket_of(F.col("symbol"), n_buckets)).distinct().collect())
+
+
+def update(
+    spark: SparkSession,
+    location: str,
+    schema: StructType,
+    incoming: DataFrame,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    n_buckets: int = DEFAULT_BUCKETS,
+    buckets: list[int] | None = None,
+) -> list[int]:
+    """Replaces the buckets touched by ``incoming`` with ``combine(stored, incoming)``.
+
+    ``combine`` receives the stored rows of those buckets and the incoming
+    rows and returns the new content of the buckets (same schema).  Returns
+    the buckets rewritten.
+    """
+    touched = buckets if buckets is not None else touched_buckets(incoming, n_buckets)
+    if not touched:
+        return []
+    stored = read(spark, location, schema, touched)
+    new_rows = combine(stored, incoming).select(*schema.fieldNames())
+    staged = new_rows.withColumn(BUCKET, bucket_of(F.col("symbol"), n_buckets)).checkpoint(eager=True)
+    (
+        staged.repartition(BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(location)
+    )
+    return touched
