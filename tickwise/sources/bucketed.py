@@ -45,9 +45,19 @@ def read(spark: SparkSession, location: str, schema: StructType, buckets: list[i
     return df.select(*schema.fieldNames())
 
 
-def touched_buckets(rows: DataFrame, n_buckets: int) -> list[int]:
-    """The buckets holding ``rows``' symbols (at most ``n_buckets`` values)."""
-    return sorted(r[0] for r in rows.select(bucket_of(F.col("symbol"), n_buckets)).distinct().collect())
+def day_bucket(day: Column) -> Column:
+    """Bucket of a snapshot day: its day number, so each day is its own bucket."""
+    return F.datediff(day, F.lit("1970-01-01").cast("date")).cast("int")
+
+
+def _bucket(n_buckets: int | None) -> Column:
+    """Bucket by symbol hash, or by snapshot day when ``n_buckets`` is None."""
+    return day_bucket(F.col("dt")) if n_buckets is None else bucket_of(F.col("symbol"), n_buckets)
+
+
+def touched_buckets(rows: DataFrame, n_buckets: int | None) -> list[int]:
+    """The buckets holding ``rows`` (at most ``n_buckets`` values, or one per snapshot day)."""
+    return sorted(r[0] for r in rows.select(_bucket(n_buckets)).distinct().collect())
 
 
 def update(
@@ -56,21 +66,22 @@ def update(
     schema: StructType,
     incoming: DataFrame,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = DEFAULT_BUCKETS,
     buckets: list[int] | None = None,
 ) -> list[int]:
     """Replaces the buckets touched by ``incoming`` with ``combine(stored, incoming)``.
 
     ``combine`` receives the stored rows of those buckets and the incoming
-    rows and returns the new content of the buckets (same schema).  Returns
-    the buckets rewritten.
+    rows and returns the new content of the buckets (same schema).  With
+    ``n_buckets`` None the table is bucketed by snapshot day (column ``dt``)
+    instead of by symbol.  Returns the buckets rewritten.
     """
     touched = buckets if buckets is not None else touched_buckets(incoming, n_buckets)
     if not touched:
         return []
     stored = read(spark, location, schema, touched)
     new_rows = combine(stored, incoming).select(*schema.fieldNames())
-    staged = new_rows.withColumn(BUCKET, bucket_of(F.col("symbol"), n_buckets)).checkpoint(eager=True)
+    staged = new_rows.withColumn(BUCKET, _bucket(n_buckets)).checkpoint(eager=True)
     (
         staged.repartition(BUCKET)
         .write.mode("overwrite")
