@@ -40,8 +40,17 @@ def land_raw_snapshot_for(spark: SparkSession, folder: str, dt: str) -> DataFram
     return pipeline.land_raw_snapshot(T.raw_payloads(spark, folder), symbols, dt, _run_folder(spark, "raw-lake"))
 
 
+def default_landing_day(spark: SparkSession, folder: str) -> str:
+    """Newest snapshot day of the raw log whose tracked responses all pass the landing screen."""
+    raw = T.raw_payloads(spark, folder)
+    day = pipeline.latest_landable_day(raw, curation.tracked_symbols(T.instruments(spark, folder)))
+    if day is None:
+        raise curation.ScreeningError("no snapshot day of the raw log passes the landing screen")
+    return day
+
+
 def land_raw_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return land_raw_snapshot_for(spark, folder, default_snapshot_day(spark, folder))
+    return land_raw_snapshot_for(spark, folder, default_landing_day(spark, folder))
 
 
 def curate_prices_for(spark: SparkSession, folder: str, dt: str) -> DataFrame:
