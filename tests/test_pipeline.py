@@ -135,3 +135,17 @@ def test_response_choice_prefers_latest_fetch_then_id(spark):
         SCHEMA,
     )
     assert PL.choose_responses(raw).select("fetch_id").collect()[0][0] == 2
+
+
+def test_snapshot_policies_agree_on_one_snapshot_and_differ_on_overlaps(spark):
+    one = spark.createDataFrame(
+        [("A", d.date(2026, 1, i), 1.0, 1.0, 1.0, float(i), 10, d.date(2026, 1, 9)) for i in range(1, 5)],
+        "symbol string, date date, open double, high double, low double, close double, volume bigint, dt date",
+    )
+    latest = pipeline.fact_rows(one, "latest").collect()
+    assert sorted(latest) == sorted(pipeline.fact_rows(one, "all").collect())
+    overlapping = one.unionByName(one.withColumn("dt", F.lit("2026-01-10").cast("date")))
+    assert pipeline.fact_rows(overlapping, "latest").count() == 3
+    assert pipeline.fact_rows(overlapping, "all").count() == 7
+    with pytest.raises(ValueError):
+        pipeline.fact_rows(one, "some")
