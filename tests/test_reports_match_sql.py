@@ -43,6 +43,7 @@ REPORTS = {
     "macro_point_in_time": (analytics.macro_point_in_time, SQL.MACRO_POINT_IN_TIME_SQL),
     "excess_sharpe_ratio": (analytics.excess_sharpe_ratio, SQL.EXCESS_SHARPE_RATIO_SQL),
     "missing_raw_symbols": (analytics.missing_raw_symbols, SQL.MISSING_RAW_SYMBOLS_SQL),
+    "anomaly_streaks": (analytics.anomaly_streaks, SQL.ANOMALY_STREAKS_SQL),
 }
 
 # Ratios of sums and square roots may differ in the last digits between engines.

@@ -81,3 +81,23 @@ def anomalies_by_exchange(anomalies: DataFrame, instruments: DataFrame) -> DataF
         F.sum("n").cast("bigint").alias("n_anomalies"),
         F.count(F.lit(1)).cast("bigint").alias("n_symbols"),
     )
+
+
+def anomaly_streaks(returns: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """Runs of consecutive anomalous bars per symbol: first and last trading day and length.
+
+    Consecutive means adjacent rows of the symbol's returns table, so days
+    without a bar do not break a run.  Each bar is numbered within its symbol;
+    along a run, the bar number minus the anomaly's own rank is constant,
+    which labels the run (gaps and islands) with two windows whose partitions
+    hold one row per symbol and trading day.
+    """
+    w = Window.partitionBy("symbol").orderBy("trade_date")
+    numbered = returns.select("symbol", "trade_date", F.row_number().over(w).alias("bar_no"))
+    flagged = numbered.join(anomalies.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_semi")
+    labelled = flagged.withColumn("run", F.col("bar_no") - F.row_number().over(w))
+    return labelled.groupBy("symbol", "run").agg(
+        F.min("trade_date").alias("start_date"),
+        F.max("trade_date").alias("end_date"),
+        F.count(F.lit(1)).cast("bigint").alias("n_bars"),
+    ).drop("run")

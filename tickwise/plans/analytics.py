@@ -246,3 +246,11 @@ def preview_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 def macro_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
     return macro_point_in_time_for(spark, folder, DEFAULT_AS_OF)
+
+
+def anomaly_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive anomalous bars per symbol."""
+    latest = latest_bars(spark, folder)
+    return reports.anomaly_streaks(
+        returns.daily_returns_from_latest(latest), returns.anomalies_from_latest(latest)
+    )

@@ -415,3 +415,22 @@ SELECT dt, CAST(count(*) AS BIGINT) AS row_count
 FROM price_bars
 GROUP BY dt
 """
+
+# Runs of consecutive anomalous bars per symbol (gaps and islands over bar numbers).
+ANOMALY_STREAKS_SQL = f"""
+WITH {_FEATURES_CTE},
+numbered AS (
+  SELECT symbol, trade_date, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS bar_no
+  FROM returns
+),
+flagged AS (
+  SELECT n.symbol, n.trade_date, n.bar_no
+  FROM numbered n JOIN anomalies a ON a.symbol = n.symbol AND a.trade_date = n.trade_date
+),
+labelled AS (
+  SELECT *, bar_no - row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS run FROM flagged
+)
+SELECT symbol, min(trade_date) AS start_date, max(trade_date) AS end_date, CAST(count(*) AS BIGINT) AS n_bars
+FROM labelled
+GROUP BY symbol, run
+"""
