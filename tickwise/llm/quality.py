@@ -22,6 +22,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.samples import labelled_texts
+
 DICTIONARY_BYTES = 1 << 18
 SAMPLE_BYTES = 2000
 LEVEL = 6
@@ -75,21 +77,6 @@ def _logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> n
     return weights
 
 
-def _sample(docs: DataFrame, labels: DataFrame, fit_rows: int) -> tuple[dict[int, list[bytes]], float]:
-    """Texts by label, ``fit_rows / 2`` of each at most, chosen by a hash of the id; the odds of good among all labels."""
-    known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    counts = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    share = F.when(F.col("quality") == 1, fit_rows / 2 / max(1, counts.get(1, 0))).otherwise(fit_rows / 2 / max(1, counts.get(0, 0)))
-    chosen = F.broadcast(known.where(draw < share).distinct().limit(2 * fit_rows))
-    rows = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(chosen, "doc_id").select("quality", draw.alias("draw"), "text")
-    taken: dict[int, list[bytes]] = {0: [], 1: []}
-    for row in sorted(rows.collect()):
-        if len(taken[row["quality"]]) < fit_rows // 2:
-            taken[row["quality"]].append(row["text"].encode())
-    return taken, max(1, counts.get(1, 0)) / max(1, counts.get(0, 0))
-
-
 def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> CompressionModel:
     """Fit the model on the documents (doc_id, text) that ``labels`` (doc_id, quality: 1 good, 0 bad) covers.
 
@@ -98,21 +85,20 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Compres
     used. With under two rows of either label, every text scores the share of good rows
     (one half without any).
     """
-    taken, odds = _sample(docs, labels, fit_rows)
-    bad, good = taken[0], taken[1]
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label"))
+    taken, counts = labelled_texts(docs, known, fit_rows // 2)
+    bad, good = taken.get("0", []), taken.get("1", [])
     if len(bad) < 2 or len(good) < 2:
         share = (len(good) + 1) / (len(good) + len(bad) + 2)
         return CompressionModel(b"", b"", (float(np.log(share / (1 - share))),) + (0.0,) * 8)
 
-    contents = {}
-    for label, texts in taken.items():
-        contents[label] = b"\n".join(t[:SAMPLE_BYTES] for t in texts[::2])[:DICTIONARY_BYTES]
-    sizes = _Sizes(contents[1], contents[0])
+    good_examples, bad_examples = (b"\n".join(t[:SAMPLE_BYTES] for t in texts[::2])[:DICTIONARY_BYTES] for texts in (good, bad))
+    sizes = _Sizes(good_examples, bad_examples)
     rest_good, rest_bad = good[1::2], bad[1::2]
     is_good = np.array([1.0] * len(rest_good) + [0.0] * len(rest_bad))
     weights = _logistic(sizes.features(rest_good + rest_bad), is_good)
-    weights[0] += np.log(odds * len(rest_bad) / len(rest_good))  # the sample holds as many of either label
-    return CompressionModel(contents[1], contents[0], tuple(map(float, weights)))
+    weights[0] += np.log(counts["1"] / counts["0"] * len(rest_bad) / len(rest_good))  # the sample's shares aren't the corpus's
+    return CompressionModel(good_examples, bad_examples, tuple(map(float, weights)))
 
 
 def score(model: CompressionModel) -> Callable[[Column], Column]:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import lines, packing, quality, rules
+from tickwise.llm import lines, main_text, mixing, packing, pseudonyms, quality, rules
 from tickwise.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -50,3 +50,34 @@ def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Word and line counts of each document, and whether the quality rules keep it."""
     return rules.apply_rules(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+#: Token shares that a training mix should have by language.
+LANGUAGE_SHARES = {"en": 0.5, "de": 0.2, "fr": 0.18, "es": 0.12}
+
+
+def language_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviewed documents with their language as label."""
+    reviewed = _table(spark, folder, "labels").select("doc_id").distinct()
+    return _table(spark, folder, "documents").select("doc_id", F.col("lang").alias("label")).join(reviewed, "doc_id")
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document enters a mix with the wanted share of tokens per language."""
+    docs, domains = _table(spark, folder, "documents"), list(LANGUAGE_SHARES)
+    model = mixing.fit(docs, language_labels(spark, folder), domains)
+    members = docs.select("doc_id", mixing.membership(model)("text").alias("m")).select("doc_id", "m.tokens", "m.posterior").checkpoint()
+    steps = mixing.solve(members, list(LANGUAGE_SHARES.values()))
+    rated = members.withColumn("rate", mixing.rate(F.col("posterior"), steps))
+    shares = (F.col("posterior")[d].alias(f"share_{domain}") for d, domain in enumerate(domains))
+    return rated.select("doc_id", "tokens", *shares, "rate", mixing.copies(F.col("rate"), F.col("doc_id")).alias("copies"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length in code points."""
+    return main_text.extract(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal values replaced by pseudonyms of the same format."""
+    return pseudonyms.pseudonymise(_table(spark, folder, "documents"), "corpus-key-1")
