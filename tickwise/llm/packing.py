@@ -13,6 +13,7 @@ Only the last of them is short; it's cut at powers of two, which need no padding
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,11 @@ WINDOW = 2048
 END_ID = 1
 MAX_OPEN = 4096
 #: Words whose ids a Python worker remembers; when full, it starts anew.
-MEMO_WORDS = 600_000
+MEMO_WORDS = 1_200_000
 #: Bytes of text that are tokenised at once.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 8 << 20
+#: A word and the marks behind it, which the tokenizer always parts.
+_MARKS = r"(\pL)([^\s\pL\pN]+)(\s|\z)"
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -36,8 +39,9 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 class WordMemo:
     """Ids of whole texts, put together from the ids of their words.
 
-    The tokenizer drops white space and no token crosses it, so a text's ids are those of its
-    words in turn. Words repeat, so each is tokenised once and its ids are copied after that.
+    The tokenizer drops case and white space, and no token crosses white space, so a text's ids
+    are those of its words in turn. Words repeat, so each is tokenised once and its ids are
+    copied after that. Marks at a word's end are words of their own here.
     """
 
     def __init__(self, path: str) -> None:
@@ -49,17 +53,21 @@ class WordMemo:
         self._starts, self._pool = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def _learn(self, words: list[str]) -> None:
-        ids = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        pool, starts = [self._pool], [self._starts]
+        for at in range(0, len(words), 20_000):  # the tokenizer's results are large
+            ids = [e.ids for e in self._tokenizer.encode_batch_fast(words[at : at + 20_000], add_special_tokens=False)]
+            starts.append(starts[-1][-1] + np.cumsum([len(x) for x in ids], dtype=np.int64))
+            pool.append(np.array(list(chain.from_iterable(ids)), np.uint32))
         self._slots.update(zip(words, range(len(self._slots), len(self._slots) + len(words)), strict=True))
-        ends = np.cumsum([len(x) for x in ids], dtype=np.int64) + len(self._pool)
-        self._starts = np.concatenate([self._starts, ends])
-        self._pool = np.concatenate([self._pool, *(np.array(x, np.uint32) for x in ids)]) if len(ids) < 64 else np.concatenate(
-            [self._pool, np.fromiter((i for x in ids for i in x), np.uint32, int(ends[-1]) - len(self._pool))]
-        )
+        self._pool, self._starts = np.concatenate(pool), np.concatenate(starts)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and where each text's ids end."""
-        words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        texts = texts.cast(pa.large_string())
+        # Names of special tokens count as written, and a small letter may take an accent that its capital can't.
+        if not pc.any(pc.match_substring_regex(texts, r"<\||[\x{0300}-\x{036F}]")).as_py():
+            texts = pc.replace_substring_regex(pc.ascii_lower(texts), _MARKS, r"\1 \2\3")
+        words = pc.ascii_split_whitespace(texts)
         per_text = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
