@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import lines, main_text, mixing, packing, pseudonyms, quality, rules
+from tickwise.llm import lines, main_text, mixing, near_duplicates, packing, pseudonyms, quality, rules
 from tickwise.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -81,3 +81,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with personal values replaced by pseudonyms of the same format."""
     return pseudonyms.pseudonymise(_table(spark, folder, "documents"), "corpus-key-1")
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that links between near duplicates connect."""
+    return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
