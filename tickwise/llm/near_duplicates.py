@@ -5,7 +5,9 @@ many documents. Two sets that are similar enough share one of the first shingles
 so a set is indexed under its first ones only. Where a set is small and made of frequent
 shingles, it's indexed under pairs of them, which far fewer sets share.
 
-Sets found under one signature are candidates, which are then verified on their whole sets.
+Sets found under one signature are candidates. A bitmap of each set, an eighth of a byte per
+shingle, bounds from below in how many shingles two sets differ, which rules out most false
+candidates. The others are verified on their whole sets.
 Where few share a signature, all pairs are candidates. Where many do, each is compared with one
 of them only. That joins groups of copies at a cost in proportion to their size. After that,
 such signatures are looked at again: all pairs that lie in different groups are verified too,
@@ -33,6 +35,8 @@ FEW = 8
 FREQUENT_SHARE = 1 / 1000
 #: Sets of frequent shingles use pairs up to the second size and single shingles from the first; linked sets share a way.
 SINGLE_FROM, PAIRS_UP_TO = 48, 64
+#: Up to this many ids of documents whose texts are needed again are sent to all executors; beyond, texts are shuffled.
+BROADCAST_IDS = 200_000
 
 
 def _set_ids(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -48,21 +52,44 @@ def _sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndar
         yield batch.column(0).slice(at, len(edges) - 1), hashes, bounds
 
 
+def _bitmap(hashes: np.ndarray) -> bytes:
+    """For each remainder of the hashes, whether an odd number of them has it; about a bit per hash."""
+    bits = max(64, 1 << (len(hashes) - 1).bit_length())
+    return np.packbits((np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(bool)).tobytes()
+
+
+def _may_link(left: pa.Array, left_sizes: pa.Array, right: pa.Array, right_sizes: pa.Array) -> pa.Array:
+    """False where the bitmaps show that two sets differ in too many shingles.
+
+    A shingle that only one set has flips one bit, so sets differ in as many shingles as bits at least.
+    """
+    answers = []
+    for x, n, y, m in zip(left.to_pylist(), left_sizes.to_pylist(), right.to_pylist(), right_sizes.to_pylist(), strict=True):
+        a, b = (np.frombuffer(v, np.uint8) for v in (x, y))
+        while len(a) != len(b):  # remainders by half as much: the upper half of the bits comes on top of the lower
+            a, b = (a, b[: len(b) // 2] ^ b[len(b) // 2 :]) if len(a) < len(b) else (a[: len(a) // 2] ^ a[len(a) // 2 :], b)
+        common = -(-PERCENT * (n + m) // (100 + PERCENT))
+        answers.append(int(np.bitwise_count(a ^ b).sum()) <= n + m - 2 * common)
+    return pa.array(answers, pa.bool_())
+
+
 def describe(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``set_id`` of each document; further rows count shingles that recur in a part of the corpus."""
+    """``doc_id``, ``n_shingles``, ``set_id`` and ``bitmap`` of each document; further rows count shingles that recur in a part of the corpus."""
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_shingles", "set_id", "shingle", "n_docs"]
+        names = ["doc_id", "n_shingles", "set_id", "bitmap", "shingle", "n_docs"]
         for batch in batches:
             for ids, hashes, bounds in _sets(batch):
                 none = pa.nulls(len(ids), pa.int64())
-                yield pa.record_batch([ids, pa.array(np.diff(bounds)), pa.array(_set_ids(hashes, bounds)), none, none], names=names)
+                bitmaps = pa.array([_bitmap(hashes[i:j]) for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)], pa.binary())
+                yield pa.record_batch([ids, pa.array(np.diff(bounds)), pa.array(_set_ids(hashes, bounds)), bitmaps, none, none], names=names)
                 values, counts = np.unique(hashes, return_counts=True)
                 values, counts = values[counts > 1].view(np.int64), counts[counts > 1]
                 none = pa.nulls(len(values), pa.int64())
-                yield pa.record_batch([none, none, none, pa.array(values), pa.array(counts)], names=names)
+                yield pa.record_batch([none, none, none, pa.nulls(len(values), pa.binary()), pa.array(values), pa.array(counts)], names=names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(described, "doc_id long, n_shingles long, set_id long, shingle long, n_docs long")
+    schema = "doc_id long, n_shingles long, set_id long, bitmap binary, shingle long, n_docs long"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(described, schema)
 
 
 def _group(signatures: np.ndarray, sets: np.ndarray, sizes: np.ndarray, many: np.ndarray) -> tuple[tuple, tuple, tuple]:
@@ -117,7 +144,7 @@ def _signatures(hashes: np.ndarray, bounds: np.ndarray, frequent: np.ndarray) ->
     common = np.zeros(len(hashes), bool)
     if len(frequent):
         common = frequent[np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)] == hashes
-    order = np.lexsort((hashes, common, owner))
+    order = np.argsort(2 * owner + common, kind="stable")
     hashes, common = hashes[order], common[order]
     # As many shingles may be missing from the other set; one more is sure to hold a common one.
     missing = sizes - (PERCENT * sizes + 99) // 100
@@ -190,16 +217,21 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(linked, pa.bool_())
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, holders: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that are similar enough; ``holders``: a document for each set."""
-    wanted = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
-    held = wanted.join(holders, "set_id").select(F.struct("doc_id").alias("held")).distinct()
-    texts = docs.join(held, docs["doc_id"].eqNullSafe(held["held.doc_id"])).select("doc_id", "text")
-    sets = _packed_sets(texts).dropDuplicates(["set_id"])
-    similar = F.arrow_udf(_similar, "boolean")
-    with_left = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
-    with_both = with_left.join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b")
-    return with_both.where(similar("left", "right")).select("a", "b").checkpoint()
+def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that are similar enough; ``sets``: size, bitmap and a document for each set."""
+    side = lambda end: sets.select(F.col("set_id").alias(end), F.struct("bitmap", "n_shingles").alias(f"of_{end}"))
+    may_link = F.arrow_udf(_may_link, "boolean")("of_a.bitmap", "of_a.n_shingles", "of_b.bitmap", "of_b.n_shingles")
+    pairs = pairs.join(side("a"), "a").join(side("b"), "b").where(may_link).select("a", "b").checkpoint()
+
+    ends = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
+    held = ends.join(sets, "set_id").select(F.struct("doc_id").alias("held")).distinct().checkpoint()
+    if held.count() <= BROADCAST_IDS:
+        held = F.broadcast(held)
+    texts = docs.join(held, docs["doc_id"].eqNullSafe(F.col("held.doc_id"))).select("doc_id", "text")
+    packed = _packed_sets(texts).dropDuplicates(["set_id"])
+    with_left = pairs.join(packed.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a")
+    with_both = with_left.join(packed.select(F.col("set_id").alias("b"), F.col("shingles").alias("right")), "b")
+    return with_both.where(F.arrow_udf(_similar, "boolean")("left", "right")).select("a", "b").checkpoint()
 
 
 def _across(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -226,19 +258,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = describe(docs).checkpoint()
-    rows = described.where(F.col("n_shingles").isNotNull()).select("doc_id", "n_shingles", "set_id")
+    rows = described.where(F.col("n_shingles").isNotNull()).drop("shingle", "n_docs")
     counts = described.where(F.col("shingle").isNotNull()).groupBy("shingle").agg(F.sum("n_docs").alias("n_docs"))
     frequent = counts.where(F.col("n_docs") > max(FEW, rows.count() * FREQUENT_SHARE)).select("shingle").toPandas()["shingle"]
     found = _index(docs, np.sort(frequent.to_numpy(np.int64).view(np.uint64))).checkpoint()
 
     candidates = found.where(F.col("kind") == _CANDIDATE).select("a", "b").distinct().checkpoint()
-    holders = rows.where(F.col("n_shingles") > 0).groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    links = _verified(candidates, docs, holders)
+    one = (F.first(c).alias(c) for c in ("n_shingles", "bitmap"))
+    sets = rows.where(F.col("n_shingles") > 0).groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *one)
+    links = _verified(candidates, docs, sets)
     groups = connected(links)
     members = found.where(F.col("kind") == _MEMBER).select("signature", "a", "size").distinct()
     across = _across(members, groups).join(candidates, ["a", "b"], "left_anti").checkpoint()
     if not across.isEmpty():
-        groups = connected(links.unionByName(_verified(across, docs, holders)))
+        groups = connected(links.unionByName(_verified(across, docs, sets)))
 
     placed = rows.join(groups, F.col("set_id") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
     least = placed.where(F.col("n_shingles") > 0).groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -98,12 +98,15 @@ def shingle_sets(data: np.ndarray, edges: np.ndarray, size: int) -> tuple[np.nda
     alone = np.array([_joined(hashes[bounds[d] : bounds[d + 1]]) for d in short], np.uint64)
     owner, joined = np.concatenate([owner, short]), np.concatenate([joined, alone])
 
-    order = np.lexsort((joined, owner))
-    owner, joined = owner[order], joined[order]
+    if len(short):
+        order = np.argsort(owner, kind="stable")
+        owner, joined = owner[order], joined[order]
+    ends = np.searchsorted(owner, np.arange(len(counts) + 1))
+    for begin, end in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+        joined[begin:end].sort()
     new = np.ones(len(owner), bool)
     new[1:] = (owner[1:] != owner[:-1]) | (joined[1:] != joined[:-1])
-    owner, joined = owner[new], joined[new]
-    return joined, np.searchsorted(owner, np.arange(len(counts) + 1))
+    return joined[new], np.concatenate([[0], np.cumsum(new)])[ends]
 
 
 def _joined(hashes: np.ndarray) -> int:
