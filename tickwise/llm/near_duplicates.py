@@ -5,12 +5,12 @@ many documents. Two sets that are similar enough share one of the first shingles
 so a set is indexed under its first ones only. Where a set is small and made of frequent
 shingles, it's indexed under pairs of them, which far fewer sets share.
 
-Sets found under one signature are candidates. A bitmap of each set, an eighth of a byte per
+Sets found under one signature are candidates. A bitmap of each set, a few bits per
 shingle, bounds from below in how many shingles two sets differ, which rules out most false
 candidates. The others are verified on their whole sets.
-Where few share a signature, all pairs are candidates. Where many do, each is compared with one
-of them only. That joins groups of copies at a cost in proportion to their size. After that,
-such signatures are looked at again: all pairs that lie in different groups are verified too,
+Where few share a signature, all pairs are candidates. Where many do, each is compared with
+``HUBS`` of them only. That joins groups of copies at a cost in proportion to their size. After
+that, such signatures are looked at again: all pairs that lie in different groups are verified too,
 so no link is missed.
 """
 
@@ -31,8 +31,13 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: Up to this many sets with one signature are compared in all pairs.
 FEW = 8
-#: A shingle in over one document in a thousand is frequent; there are at most a thousand times as many as a document has.
-FREQUENT_SHARE = 1 / 1000
+HUBS = 6
+#: A shingle in over one document in so many is frequent; there are at most so many times as many as a document has.
+FREQUENT_ONE_IN = 5000
+#: Sets of a large group that are compared with as many others at once.
+BLOCK = 2048
+#: Shingles among which recurring ones are counted at once.
+COUNTED = 6_000_000
 #: Sets of frequent shingles use pairs up to the second size and single shingles from the first; linked sets share a way.
 SINGLE_FROM, PAIRS_UP_TO = 48, 64
 #: Up to this many ids of documents whose texts are needed again are sent to all executors; beyond, texts are shuffled.
@@ -53,8 +58,8 @@ def _sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndar
 
 
 def _bitmap(hashes: np.ndarray) -> bytes:
-    """For each remainder of the hashes, whether an odd number of them has it; about a bit per hash."""
-    bits = max(64, 1 << (len(hashes) - 1).bit_length())
+    """For each remainder of the hashes, whether an odd number of them has it; 2 to 4 bits per hash."""
+    bits = max(64, 2 << (len(hashes) - 1).bit_length())
     return np.packbits((np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).astype(bool)).tobytes()
 
 
@@ -65,28 +70,47 @@ def _may_link(left: pa.Array, left_sizes: pa.Array, right: pa.Array, right_sizes
     """
     answers = []
     for x, n, y, m in zip(left.to_pylist(), left_sizes.to_pylist(), right.to_pylist(), right_sizes.to_pylist(), strict=True):
-        a, b = (np.frombuffer(v, np.uint8) for v in (x, y))
-        while len(a) != len(b):  # remainders by half as much: the upper half of the bits comes on top of the lower
-            a, b = (a, b[: len(b) // 2] ^ b[len(b) // 2 :]) if len(a) < len(b) else (a[: len(a) // 2] ^ a[len(a) // 2 :], b)
-        common = -(-PERCENT * (n + m) // (100 + PERCENT))
-        answers.append(int(np.bitwise_count(a ^ b).sum()) <= n + m - 2 * common)
+        a, b = (np.frombuffer(v, np.uint8)[None, :] for v in (x, y))
+        while a.shape != b.shape:
+            a, b = (a, _halved(b)) if a.shape < b.shape else (_halved(a), b)
+        answers.append(bool(np.bitwise_count(a ^ b).sum() <= _most_different(n + m)))
     return pa.array(answers, pa.bool_())
 
 
+def _halved(bitmaps: np.ndarray) -> np.ndarray:
+    """The bitmaps for remainders by half as much: the upper half of the bits comes on top of the lower."""
+    half = bitmaps.shape[1] // 2
+    return bitmaps[:, :half] ^ bitmaps[:, half:]
+
+
+def _most_different(sizes: np.ndarray) -> np.ndarray:
+    """In how many shingles two linked sets of these sizes in sum can differ."""
+    return sizes + 2 * (-PERCENT * sizes // (100 + PERCENT))
+
+
 def describe(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` and ``bitmap`` of each document; further rows count shingles that recur in a part of the corpus."""
 
+    names = ["doc_id", "n_shingles", "set_id", "bitmap", "shingle", "n_docs"]
+
+    def recurring(parts: list[np.ndarray]) -> pa.RecordBatch:
+        values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]), return_counts=True)
+        values, counts = values[counts > 1].view(np.int64), counts[counts > 1]
+        none = pa.nulls(len(values), pa.int64())
+        return pa.record_batch([none, none, none, pa.nulls(len(values), pa.binary()), pa.array(values), pa.array(counts)], names=names)
+
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_shingles", "set_id", "bitmap", "shingle", "n_docs"]
+        seen: list[np.ndarray] = []
         for batch in batches:
             for ids, hashes, bounds in _sets(batch):
                 none = pa.nulls(len(ids), pa.int64())
                 bitmaps = pa.array([_bitmap(hashes[i:j]) for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)], pa.binary())
                 yield pa.record_batch([ids, pa.array(np.diff(bounds)), pa.array(_set_ids(hashes, bounds)), bitmaps, none, none], names=names)
-                values, counts = np.unique(hashes, return_counts=True)
-                values, counts = values[counts > 1].view(np.int64), counts[counts > 1]
-                none = pa.nulls(len(values), pa.int64())
-                yield pa.record_batch([none, none, none, pa.nulls(len(values), pa.binary()), pa.array(values), pa.array(counts)], names=names)
+                seen.append(hashes)
+                if sum(map(len, seen)) >= COUNTED:
+                    yield recurring(seen)
+                    seen = []
+        yield recurring(seen)
 
     schema = "doc_id long, n_shingles long, set_id long, bitmap binary, shingle long, n_docs long"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(described, schema)
@@ -95,8 +119,8 @@ def describe(docs: DataFrame) -> DataFrame:
 def _group(signatures: np.ndarray, sets: np.ndarray, sizes: np.ndarray, many: np.ndarray) -> tuple[tuple, tuple, tuple]:
     """Candidates among sets that share a signature; what to pass on to the next level; members of large groups.
 
-    The first two levels see parts of a group. A large part is represented by its hub: the set
-    with the least number. ``many`` marks postings of such hubs.
+    A first call sees a part of each group. A large part is represented by its hubs: the sets that
+    come first in some orders which are the same everywhere. ``many`` marks postings of such hubs.
     """
     order = np.lexsort((sets, signatures))
     signatures, sets, sizes, many = signatures[order], sets[order], sizes[order], many[order]
@@ -108,19 +132,33 @@ def _group(signatures: np.ndarray, sets: np.ndarray, sizes: np.ndarray, many: np
     starts = np.flatnonzero(np.concatenate([[True], signatures[1:] != signatures[:-1]])) if len(sets) else np.zeros(0, np.int64)
     counts = np.diff(np.append(starts, len(sets)))
     large = (counts > FEW) | (np.logical_or.reduceat(many, starts) if len(sets) else np.zeros(0, bool))
-    in_large, hub = np.repeat(large, counts), np.repeat(starts, counts)
-    left, right = [hub[in_large]], [np.flatnonzero(in_large)]
+    in_large, hubs = np.repeat(large, counts), np.zeros(len(sets), bool)
+    inside = np.flatnonzero(in_large)
+    left, right = [], []
+    if len(inside):
+        begins = np.concatenate([[0], np.cumsum(counts[large])[:-1]])
+        for k in range(HUBS):
+            place = mix(sets[inside].view(np.uint64) + np.uint64(k))
+            hub = inside[place == np.repeat(np.minimum.reduceat(place, begins), counts[large])]
+            hubs[hub] = True
+            left.append(np.repeat(hub, counts[large]))
+            right.append(inside)
     for step in range(1, FEW):
         i = np.flatnonzero(~in_large[: max(0, len(sets) - step)])
         i = i[signatures[i] == signatures[i + step]]
         left.append(i)
         right.append(i + step)
-    a, b = np.concatenate(left), np.concatenate(right)
+    a, b = np.concatenate([x.astype(np.int64) for x in left]), np.concatenate([x.astype(np.int64) for x in right])
     fit = (a != b) & (100 * np.minimum(sizes[a], sizes[b]) >= PERCENT * np.maximum(sizes[a], sizes[b]))
     a, b = a[fit], b[fit]
-    pairs = np.unique(np.stack([sets[a], sets[b]]), axis=1) if len(a) else np.zeros((2, 0), np.int64)
-
-    passed = ~in_large | (hub == np.arange(len(sets)))
+    a, b = np.minimum(sets[a], sets[b]), np.maximum(sets[a], sets[b])
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    new = np.ones(len(a), bool)
+    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    pairs = a[new], b[new]
+
+    passed = ~in_large | hubs
     return (pairs[0], pairs[1]), (signatures[passed], sets[passed], sizes[passed], in_large[passed]), (signatures[in_large], sets[in_large], sizes[in_large])
 
 
@@ -234,17 +272,46 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     return with_both.where(F.arrow_udf(_similar, "boolean")("left", "right")).select("a", "b").checkpoint()
 
 
-def _across(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of sets under one signature that lie in different groups, of sizes that allow a link."""
+def _compared(table: pa.Table) -> pa.Table:
+    """Pairs of sets in different groups that may be linked, among two blocks of sets with one signature."""
+    own, root, size = (table.column(c).to_numpy() for c in ("a", "root", "size"))
+    first = table.column("block").to_numpy() == table.column("low").to_numpy()
+    second = table.column("block").to_numpy() == table.column("high").to_numpy()
+    bitmaps, widths = table.column("bitmap"), np.array([len(x.as_py()) for x in table.column("bitmap")])
+    pairs = [np.zeros((2, 0), np.int64)]
+    for width in np.unique(widths):
+        narrow = np.flatnonzero(widths == width)
+        matrix = {w: np.frombuffer(b"".join(bitmaps.take(pa.array(np.flatnonzero(widths == w))).to_pylist()), np.uint8).reshape(-1, w) for w in (width, 2 * width)}
+        wide = np.concatenate([narrow, np.flatnonzero(widths == 2 * width)])
+        against = np.concatenate([matrix[width], _halved(matrix[2 * width])])
+        names, counts = np.unique(root[wide], return_counts=True)
+        largest = names[counts.argmax()]
+        # Pairs within the largest group need no look, and one side of the others always lies outside of it.
+        for i, j, lines in ((narrow, wide, matrix[width]), (np.flatnonzero(widths == 2 * width), narrow, _halved(matrix[2 * width]))):
+            others = against[: len(j)]
+            for k in np.flatnonzero(root[i] != largest):
+                x = i[k]
+                fits = np.bitwise_count(others ^ lines[k]).sum(axis=1) <= _most_different(size[j].astype(np.int64) + size[x])
+                fits &= (root[j] != root[x]) & ((first[x] & second[j]) | (second[x] & first[j]))
+                y = own[j[fits]]
+                pairs.append(np.stack([np.minimum(y, own[x]), np.maximum(y, own[x])]))
+    a, b = np.concatenate(pairs, axis=1)
+    return pa.table({"a": a, "b": b})
+
+
+def _across(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of sets under one signature that lie in different groups and may be linked.
+
+    A signature's sets are dealt into blocks of about ``BLOCK`` and compared block by block.
+    """
     placed = members.join(groups, F.col("a") == F.col("node"), "left").select("signature", "a", "size", F.coalesce("root", "a").alias("root"))
-    split = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(F.col("low") < F.col("high"))
-    placed = placed.join(split.select("signature"), "signature").checkpoint()
-    roots = placed.select("signature", "root").distinct()
-    meeting = roots.join(roots.select("signature", F.col("root").alias("other")), "signature").where(F.col("root") < F.col("other"))
-    right = placed.select("signature", F.col("a").alias("b"), F.col("size").alias("b_size"), F.col("root").alias("other"))
-    pairs = meeting.join(placed, ["signature", "root"]).join(right, ["signature", "other"])
-    fit = 100 * F.least("size", "b_size") >= PERCENT * F.greatest("size", "b_size")
-    return pairs.where(fit).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    split = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
+    split = split.where(F.col("low") < F.col("high")).select("signature", F.ceil(F.col("n") / BLOCK).cast("int").alias("n_blocks"))
+    dealt = placed.join(split, "signature").withColumn("block", F.pmod(F.xxhash64("a"), F.col("n_blocks")).cast("int"))
+    dealt = dealt.join(sets.select(F.col("set_id").alias("a"), "bitmap"), "a")
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    met = met.select("signature", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "a", "root", "size", "bitmap")
+    return met.groupBy("signature", "low", "high").applyInArrow(_compared, "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -260,7 +327,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     described = describe(docs).checkpoint()
     rows = described.where(F.col("n_shingles").isNotNull()).drop("shingle", "n_docs")
     counts = described.where(F.col("shingle").isNotNull()).groupBy("shingle").agg(F.sum("n_docs").alias("n_docs"))
-    frequent = counts.where(F.col("n_docs") > max(FEW, rows.count() * FREQUENT_SHARE)).select("shingle").toPandas()["shingle"]
+    frequent = counts.where(F.col("n_docs") > max(FEW, rows.count() / FREQUENT_ONE_IN)).select("shingle").toPandas()["shingle"]
     found = _index(docs, np.sort(frequent.to_numpy(np.int64).view(np.uint64))).checkpoint()
 
     candidates = found.where(F.col("kind") == _CANDIDATE).select("a", "b").distinct().checkpoint()
@@ -269,7 +336,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = _verified(candidates, docs, sets)
     groups = connected(links)
     members = found.where(F.col("kind") == _MEMBER).select("signature", "a", "size").distinct()
-    across = _across(members, groups).join(candidates, ["a", "b"], "left_anti").checkpoint()
+    across = _across(members, groups, sets).join(candidates, ["a", "b"], "left_anti").checkpoint()
     if not across.isEmpty():
         groups = connected(links.unionByName(_verified(across, docs, sets)))
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _TABLE = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -58,7 +58,7 @@ class SpanHashes:
 
 
 def chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Texts in parts of a few megabytes: the first one's number, all bytes, and where each text begins and ends.
+    """Texts in parts of about a megabyte: the first one's number, all bytes, and where each text begins and ends.
 
     A null text is empty. A longer text is a part of its own.
     """
