@@ -120,10 +120,9 @@ def _rounded(posterior: Column) -> Column:
 
 def rate(posterior: Column, steps: list[list[float]]) -> Column:
     """The rate after these steps, from a rate of 1; each step is projected to rates of 0 or more."""
-    posterior, value = _rounded(posterior), F.lit(1.0)
-    change = lambda s: F.aggregate(F.zip_with(posterior, s, lambda p, x: p * x), F.lit(0.0), lambda a, b: a + b)
-    if steps:
-        value = F.aggregate(F.lit(steps), value, lambda x, s: F.greatest(F.lit(0.0), x + change(s)))
+    value = F.lit(1.0)
+    for step in steps:
+        value = F.greatest(F.lit(0.0), value + sum(F.round(posterior[d], 3) * x for d, x in enumerate(step)))
     return value
 
 
@@ -160,3 +159,16 @@ def copies(rate_column: Column, doc_id: Column) -> Column:
     """A whole number of copies whose mean over documents is the rate; the same on every run."""
     draw = F.pmod(F.xxhash64(F.lit("copies"), doc_id), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return (F.floor(rate_column) + (draw < rate_column - F.floor(rate_column)).cast("long")).cast("long")
+
+
+def mix(docs: DataFrame, labelled: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """``docs`` with each document as often as its rate says, so that the domains' tokens meet ``shares``.
+
+    ``labelled`` (doc_id, label) names the domain of some documents. No domain loses documents.
+    """
+    member = membership(fit(docs, labelled, list(shares)))
+    members = docs.select(member("text").alias("m")).select("m.posterior", "m.tokens").checkpoint()
+    steps = solve(members, list(shares.values()))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), member("text").alias("m"))
+    rated = rows.select("row", copies(rate(F.col("m.posterior"), steps), F.col("row.doc_id")).cast("int").alias("n"))
+    return rated.select(F.explode(F.array_repeat("row", F.col("n"))).alias("row")).select("row.*")

@@ -344,3 +344,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     least = placed.where(F.col("n_shingles") > 0).groupBy("root").agg(F.min("doc_id").alias("component_id"))
     empty = placed.where(F.col("n_shingles") == 0).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return placed.where(F.col("n_shingles") > 0).join(least, "root").select("doc_id", "n_shingles", "component_id").unionByName(empty)
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group left: the one with the least doc_id, once."""
+    groups = near_duplicate_groups(docs).checkpoint()
+    gone = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    kept = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.where(F.col("n_shingles") > 0).groupBy("doc_id").count().where(F.col("count") > 1)
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
