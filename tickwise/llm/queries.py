@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import lines, main_text, mixing, near_duplicates, packing, pseudonyms, quality, rules
+from tickwise.llm import lines, main_text, mixing, near_duplicates, packing, pseudonyms, quality, repeats, rules
 from tickwise.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -86,3 +86,9 @@ def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that links between near duplicates connect."""
     return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document recur elsewhere, and a digest of the others."""
+    cut = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
