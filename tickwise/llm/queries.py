@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import lines, main_text, mixing, near_duplicates, packing, pseudonyms, quality, repeats, rules
+from tickwise.llm import (
+    fingerprints,
+    lines,
+    main_text,
+    mixing,
+    near_duplicates,
+    packing,
+    pseudonyms,
+    quality,
+    repeats,
+    rules,
+)
 from tickwise.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -92,3 +103,8 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes of each document recur elsewhere, and a digest of the others."""
     cut = repeats.remove_repeats(_table(spark, folder, "documents"))
     return cut.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def fingerprints_compared(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and its likeness to an edited form and to the next document."""
+    return fingerprints.compare_with_next(_table(spark, folder, "documents"))
