@@ -8,7 +8,7 @@ place, so a block of neighbours is sorted as one row. Blocks alone in their grou
 repeat. The second digit is the whole text under a block: where it recurs, all windows of the
 block do. Only what is left, windows near the ends of a passage, is sorted by its own bytes.
 
-A window is compared by a hash of 64 bits, within the group that shares a first digit.
+A window is compared by a hash of 64 bits.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from tickwise.llm.shingles import SpanHashes, chunks
 
 LENGTH = 200
-GRAM = 48
-#: Up to this many texts with spans are looked up by broadcast; beyond, texts are shuffled.
-BROADCAST_TEXTS = 200_000
+GRAM = 100
+#: Up to this many texts and spans in them are looked up by broadcast; beyond, texts are shuffled.
+BROADCAST_SPANS = 400_000
 
 _BLOCK = "key long, gram long, whole long, start long, stop long"
 
@@ -84,30 +84,51 @@ def _sorted_blocks(docs: DataFrame, length: int) -> DataFrame:
     return flagged.where(F.col("settled") | F.col("open"))
 
 
+def _merged(spans: pa.Array) -> pa.Array:
+    """Ranges of starts, with those that touch or overlap made one."""
+    merged = []
+    for row in spans.to_pylist():
+        out: list[list[int]] = []
+        for start, stop in sorted((x["start"], x["stop"]) for x in row):
+            if out and start <= out[-1][1] + 1:
+                out[-1][1] = max(out[-1][1], stop)
+            else:
+                out.append([start, stop])
+        merged.append([{"start": start, "stop": stop} for start, stop in out])
+    return pa.array(merged, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))
+
+
 def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """Texts with their spans, by broadcast where few texts have any."""
-    spans = spans.groupBy("key").agg(F.collect_list("span").alias("spans")).checkpoint()
-    return docs.join(F.broadcast(spans) if spans.count() <= BROADCAST_TEXTS else spans, "key", how)
+    """Texts with their spans, by broadcast where few texts have any. Copies of a text share their spans."""
+    merge = F.arrow_udf(_merged, "array<struct<start: long, stop: long>>")
+    spans = spans.groupBy("key").agg(F.collect_set("span").alias("spans")).select("key", merge("spans").alias("spans")).checkpoint()
+    size = spans.agg(F.sum(F.size("spans") + 1)).first()[0] or 0
+    return docs.join(F.broadcast(spans) if size <= BROADCAST_SPANS else spans, "key", how)
 
 
 def _repeated_windows(docs: DataFrame, blocks: DataFrame, length: int) -> DataFrame:
     """Windows of the blocks that recur among them: key and start."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
+            new = [k for k, key in enumerate(batch.column(0).to_pylist()) if key not in seen and not seen.add(key)]
+            if not new:  # copies of texts that this task has dealt with
+                continue
+            batch = batch.take(pa.array(new))
             keys, spans = batch.column(0).to_pylist(), batch.column(2).to_pylist()
             for at, data, edges in chunks(batch.column(1)):
                 hashes = SpanHashes(data)
-                found = [(keys[at + d], x["gram"], begin + x["start"], begin + x["stop"] + 1, begin) for d, begin in enumerate(edges[:-1].tolist()) for x in spans[at + d]]
-                key, gram, first, stop, begin = (np.array(x, np.int64) for x in zip(*found, strict=True))
+                found = [(keys[at + d], begin + x["start"], begin + x["stop"] + 1, begin) for d, begin in enumerate(edges[:-1].tolist()) for x in spans[at + d]]
+                key, first, stop, begin = (np.array(x, np.int64) for x in zip(*found, strict=True))
                 sizes = stop - first
                 places = np.arange(sizes.sum()) + np.repeat(first - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes)
-                columns = np.repeat(key, sizes), np.repeat(gram, sizes), hashes.of(places, places + length).view(np.int64), places - np.repeat(begin, sizes)
-                yield pa.record_batch([pa.array(x) for x in columns], names=["key", "gram", "window", "start"])
+                columns = np.repeat(key, sizes), hashes.of(places, places + length).view(np.int64), places - np.repeat(begin, sizes)
+                yield pa.record_batch([pa.array(x) for x in columns], names=["key", "window", "start"])
 
-    texts = _with_spans(docs, blocks.select("key", F.struct("gram", "start", "stop").alias("span")), "inner")
-    rows = texts.select("key", "text", "spans").mapInArrow(windows, "key long, gram long, window long, start long")
-    group = Window.partitionBy("gram", "window").orderBy("key")
+    texts = _with_spans(docs, blocks.select("key", F.struct("start", "stop").alias("span")), "inner")
+    rows = texts.select("key", "text", "spans").mapInArrow(windows, "key long, window long, start long")
+    group = Window.partitionBy("window").orderBy("key")
     twin = F.coalesce(F.lag("start").over(group), F.lead("start").over(group)).isNotNull()
     return rows.select("key", "start", twin.alias("twin")).where("twin").select("key", "start")
 
