@@ -39,15 +39,14 @@ def portfolio_sharpe(portfolio_returns: DataFrame) -> DataFrame:
     return agg.withColumnRenamed("n_returns", "n_days")
 
 
-def portfolio_value_at_risk(portfolio_returns: DataFrame, level: float = 0.95) -> DataFrame:
+def portfolio_value_at_risk(portfolio_returns: DataFrame, tail: float = 0.05) -> DataFrame:
     """Historical one-day value at risk and expected shortfall per portfolio.
 
-    With the n returns sorted ascending and ``k = max(1, ceil((1 - level) n))``,
+    With the n returns sorted ascending and ``k = max(1, ceil(tail n))``,
     VaR is minus the k-th return and the shortfall minus the mean of the first
     k.  A portfolio has at most one return per trading day, so each window
     partition is calendar-sized.
     """
-    tail = 1.0 - level
     w_all = Window.partitionBy("portfolio_id")
     w_ord = Window.partitionBy("portfolio_id").orderBy(F.col("portfolio_return").asc())
     ranked = portfolio_returns.select(

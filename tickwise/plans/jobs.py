@@ -71,7 +71,7 @@ def register_curated_table(spark: SparkSession, folder: str) -> DataFrame:
     """The bar table stands for the curated folders: stored as the CSV lake, then registered."""
     root = _run_folder(spark, "registered-lake")
     pipeline.seed_curated_lake(T.price_bars(spark, folder), root)
-    return pipeline.register_curated_table(spark, root, _database_name("fin_risk"))
+    return pipeline.register_curated_table(spark, root, _database_name("market"))
 
 
 def daily_refresh_for(
@@ -86,7 +86,7 @@ def daily_refresh_for(
         symbols,
         dt,
         root,
-        database=_database_name("fin_risk"),
+        database=_database_name("market"),
         fail_on_anomalies=fail_on_anomalies,
     )
 

@@ -76,17 +76,18 @@ def scan_raw(spark: SparkSession, root: str, dt: str | None = None) -> DataFrame
 def write_curated_csv(bars: DataFrame, root: str) -> None:
     """Writes bars as CSV with a header under ``dt=D``, replacing only those days.
 
-    Bars are grouped by (dt, symbol) and each symbol's bars sorted by date
-    inside its task: no global sort, so the write scales with the number of
-    symbols rather than funnelling through a range shuffle.
+    Bars are ranged by (dt, symbol) over the tasks, so a small day lies in one
+    or two files, and a symbol keeps white space at its ends.
     """
     (
         bars.select(*BAR_COLUMNS)
-        .repartition("dt", "symbol")
+        .repartitionByRange("dt", "symbol")
         .sortWithinPartitions("dt", "symbol", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .partitionBy("dt")
         .csv(root)
     )
