@@ -57,7 +57,7 @@ def test_one_document_of_each_group_stays(spark):
 
 
 def test_components_of_a_long_chain(spark):
-    edges = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).unionByName(spark.createDataFrame([(99, 98)], "a long, b long"))
+    edges = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(99, 98)], "a long, b long")
     found = {r["node"]: r["root"] for r in components.connected(edges).collect()}
     assert found == {k: 0 for k in range(61)} | {98: 98, 99: 98}
 

@@ -104,7 +104,7 @@ def test_pseudonyms_keep_the_format_and_link_equal_values(spark):
     # Values below are made up for the test.
     rows = [(1, "card 4539578763621486, again 4539578763621486; on 2020-02-30 and 2021-03-04"), (2, "4539578763621486$$$ 10.1.2.300 10.1.2.30"), (3, None), (4, "")]
     found = {r["doc_id"]: r for r in pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
-    cards = re.findall(r"\d{16}", found[1]["text"] + found[2]["text"])
+    cards = re.findall(r"\d{16}", found[1]["text"] + " " + found[2]["text"])
     assert len(cards) == 3 and len(set(cards)) == 1 and cards[0] != "4539578763621486"
     digits = [int(c) for c in cards[0]]
     assert (sum(digits[1::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[::2])) % 10 == 0

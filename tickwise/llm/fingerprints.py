@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 PRIME = (1 << 31) - 1
 BASES = (911382323, 972663749)
-GRAM = 8
+GRAM = 24
 CUTS = 32
 _CUT = np.dtype([("gram", "<u4"), ("place", "<u4"), ("first", "<u4"), ("second", "<u4")])
 
@@ -78,7 +78,7 @@ def fingerprint(text: bytes) -> str:
     places = np.zeros(0, np.int64)
     if hashes.length > GRAM:
         grams = hashes.grams() * np.uint64(0x9E3779B1) & np.uint64(0xFFFFFFFF)
-        few = np.argpartition(grams, 4 * CUTS)[: 4 * CUTS] if len(grams) > 4 * CUTS else np.arange(len(grams))
+        few = np.flatnonzero(grams <= np.partition(grams, 4 * CUTS)[4 * CUTS]) if len(grams) > 4 * CUTS else np.arange(len(grams))
         few = few[np.lexsort((few, grams[few]))]
         picked = few[np.concatenate([[True], grams[few][1:] != grams[few][:-1]])][:CUTS]
         places = np.sort(picked)
