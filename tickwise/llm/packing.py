@@ -27,7 +27,7 @@ WINDOW = 2048
 END_ID = 1
 MAX_OPEN = 4096
 #: Words whose ids a Python worker remembers; when full, it starts anew.
-MEMO_WORDS = 1_200_000
+MEMO_WORDS = 1_000_000
 #: Bytes of text that are tokenised at once.
 CHUNK_BYTES = 8 << 20
 #: A word and the marks behind it, which the tokenizer always parts.
