@@ -7,6 +7,7 @@ import os
 import uuid
 
 from tests.frames import difference
+from tickwise.operators import returns
 from tickwise.plans import analytics, incremental, jobs
 from tickwise.streaming import jobs as S
 from tickwise.streaming import runs
@@ -33,6 +34,41 @@ def test_merge_order_and_repeats_do_not_matter(spark, scratch):
     assert got == {"A": 1.5, "B": 2.0}
 
 
+BARS = "symbol string, date date, open double, high double, low double, close double, volume bigint, dt date"
+
+
+def _bars(spark, closes, dt):
+    """Made-up bars of one snapshot day from (symbol, day of January, close)."""
+    day = d.date(2026, 2, dt)
+    return spark.createDataFrame([(s, d.date(2026, 1, i), c, c, c, c, 10, day) for s, i, c in closes], BARS)
+
+
+def test_an_arrival_writes_only_the_bars_that_it_changes(spark, scratch):
+    location = os.path.join(scratch, f"facts-{uuid.uuid4().hex[:8]}")
+    first = _bars(spark, [(s, i, 10.0) for s in "AB" for i in range(1, 31)], 1)
+    assert incremental.refresh_bar_facts(spark, location, first).count() == 60
+    assert incremental.refresh_bar_facts(spark, location, first).count() == 0
+    restated = _bars(spark, [("A", 3, 20.0)], 2)
+    changed = incremental.refresh_bar_facts(spark, location, restated)
+    assert {(r["symbol"], r["date"].day) for r in changed.collect()} == {("A", i) for i in range(3, 24)}
+    assert incremental.refresh_bar_facts(spark, location, _bars(spark, [("A", 3, 5.0)], 1)).count() == 0
+    everything = first.unionByName(restated)
+    _same(incremental.maintained_returns(spark, location), returns.daily_returns(everything))
+    _same(incremental.maintained_anomalies(spark, location), returns.anomalies(everything))
+
+
+def test_facts_stay_right_when_written_out_in_full(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACT_AFTER", 1)
+    location = os.path.join(scratch, f"facts-{uuid.uuid4().hex[:8]}")
+    days = [_bars(spark, [("A", i, float(i)), ("A", i + 1, float(i + 2))], i) for i in range(1, 6)]
+    for day in days:
+        incremental.refresh_bar_facts(spark, location, day)
+    everything = days[0]
+    for day in days[1:]:
+        everything = everything.unionByName(day)
+    _same(incremental.maintained_returns(spark, location), returns.daily_returns(everything))
+
+
 def test_maintained_tables_equal_full_rebuilds(spark, sf001):
     _same(jobs.merge_latest_bars(spark, sf001), analytics.latest_bars(spark, sf001))
     _same(jobs.incremental_fact_refresh(spark, sf001), analytics.daily_returns(spark, sf001))

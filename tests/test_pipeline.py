@@ -56,7 +56,7 @@ def test_curation_fails_listing_every_offender_and_writes_nothing(spark, lake_ro
     with pytest.raises(pipeline.CurationError) as err:
         pipeline.curate_prices(raw, _symbols(spark, "A", "B", "C", "D"), DT, lake_root)
     text = str(err.value)
-    assert "B (api_error)" in text and "C (rate_limited)" in text and "D (no_response)" in text
+    assert "B (api_error): bad" in text and "C (rate_limited)" in text and "D (no_response)" in text
     assert not os.path.exists(lake.curated_root(lake_root))
 
 
@@ -103,6 +103,16 @@ def test_backfill_quarantines_rejected_responses(spark, lake_root):
     assert sorted((r["symbol"], r["status"]) for r in q.collect()) == [("B", "bad_bar"), ("C", "malformed")]
 
 
+def test_days_without_good_or_rejected_responses_are_emptied(spark, lake_root):
+    good_then_error = [("A", DT, GOOD_A), ("B", "2026-01-08", '{"Note": "slow"}')]
+    replaced = [*good_then_error, ("A", DT, '{"Error Message": "bad"}'), ("B", "2026-01-08", GOOD_B)]
+    quarantine = os.path.join(lake_root, "quarantine")
+    pipeline.curate_backfill(_raw(spark, good_then_error), lake_root, quarantine)
+    bars = pipeline.curate_backfill(_raw(spark, replaced), lake_root, quarantine)
+    assert {(r["symbol"], r["dt"].isoformat()) for r in bars.collect()} == {("B", "2026-01-08")}
+    assert [(r["symbol"], r["status"]) for r in spark.read.parquet(quarantine).collect()] == [("A", "api_error")]
+
+
 def test_registration_finds_new_partitions_and_keeps_ticker_text(spark, lake_root):
     bars = spark.createDataFrame(
         [("0412345", d.date(2026, 1, 5), 1.0, 1.0, 1.0, 1.0, 5, d.date(2026, 1, 6))],

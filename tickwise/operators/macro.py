@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.expressions import PERIODS_PER_YEAR
-from tickwise.operators.joins import broadcast_if_small
 from tickwise.operators.risk import sharpe_columns
 
 
@@ -65,7 +64,6 @@ def macro_asof(keys: DataFrame, macro: DataFrame, until: str | None, date_column
     earlier observation of a series get no row for it.
     """
     cal = asof_calendar(current_observations(macro), until)
-    cal = broadcast_if_small(cal)
     return keys.join(cal, keys[date_column] == cal["day"]).drop("day")
 
 

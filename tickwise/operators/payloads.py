@@ -27,7 +27,7 @@ def choose_responses(raw: DataFrame) -> DataFrame:
 
 
 def classify(responses: DataFrame) -> DataFrame:
-    """Adds ``status``, ``entries`` (distinct date keys, last occurrence wins) and bar counts.
+    """Adds ``status``, ``entries`` (distinct date keys, last occurrence wins), ``defects`` and bar counts.
 
     Each payload is parsed a fixed number of times per row; repeated date keys
     are resolved by sorting the entries inside the row, never by a shuffle.
@@ -43,8 +43,10 @@ def classify(responses: DataFrame) -> DataFrame:
         .withColumn("entries", P.with_bar_fields(P.first_per_key(F.col("_ordered"))))
         .drop("_ordered")
     )
-    n_bad = F.size(F.filter(F.col("entries"), lambda e: P.bar_defect(e["k"], e["f"]).isNotNull()))
-    return with_entries.select(
+    checked = F.transform("entries", lambda e: F.struct(e["k"].alias("date_key"), P.bar_defect(e["k"], e["f"]).alias("reason")))
+    with_defects = with_entries.withColumn("defects", F.filter(checked, lambda d: d["reason"].isNotNull()))
+    n_bad = F.size("defects")
+    return with_defects.select(
         "*",
         F.coalesce(F.size("entries").cast("bigint"), F.lit(0).cast("bigint")).alias("n_bars"),
         F.when(F.col("status") == P.OK, n_bad.cast("bigint")).otherwise(F.lit(0).cast("bigint")).alias("n_bad_bars"),
@@ -53,7 +55,8 @@ def classify(responses: DataFrame) -> DataFrame:
 
 def payload_status(raw: DataFrame) -> DataFrame:
     """Status, bar count and bad-bar count of each (symbol, dt)'s chosen response."""
-    return classify(choose_responses(raw)).select("symbol", "dt", "fetch_id", "status", "n_bars", "n_bad_bars")
+    found = classify(raw).select("symbol", "dt", "fetch_id", "fetched_at", "status", "n_bars", "n_bad_bars")
+    return choose_responses(found).drop("fetched_at")
 
 
 def payload_status_counts(statuses: DataFrame) -> DataFrame:
@@ -65,22 +68,16 @@ def payload_status_counts(statuses: DataFrame) -> DataFrame:
 
 
 def _exploded_entries(classified: DataFrame) -> DataFrame:
-    ok = classified.where(F.col("status") == P.OK)
-    return ok.select("symbol", "dt", "fetch_id", F.explode("entries").alias("e")).select(
-        "symbol",
-        "dt",
-        "fetch_id",
-        F.col("e.k").alias("date_key"),
-        F.col("e.v").alias("bar_text"),
-        F.col("e.f").alias("fields"),
+    """One row per entry. Only ok responses have entries, so none of them is read again to test its status."""
+    return classified.select("symbol", "dt", F.explode_outer("entries").alias("e")).where(F.col("e.k").isNotNull()).select(
+        "symbol", "dt", F.col("e.k").alias("date_key"), F.col("e.f").alias("fields")
     )
 
 
 def bad_bars(classified: DataFrame) -> DataFrame:
-    """Every unusable bar of ok responses, with its reason."""
-    rows = _exploded_entries(classified.where(F.col("n_bad_bars") > 0))
-    with_reason = rows.withColumn("reason", P.bar_defect(F.col("date_key"), F.col("fields")))
-    return with_reason.where(F.col("reason").isNotNull()).select("symbol", "dt", "date_key", "reason")
+    """Every unusable bar of the chosen ok responses, with its reason; only the defects are shuffled."""
+    found = choose_responses(classified.select("symbol", "dt", "fetch_id", "fetched_at", "defects"))
+    return found.select("symbol", "dt", F.explode("defects").alias("d")).select("symbol", "dt", "d.date_key", "d.reason")
 
 
 def extract_bars(classified: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.operators.returns import is_anomaly
+
 
 def top_movers_daily(returns: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` largest absolute returns of each trading day.
@@ -46,25 +48,18 @@ def anomaly_summary_by_symbol(anomalies: DataFrame) -> DataFrame:
     )
 
 
-def anomaly_counts_by_day(anomalies: DataFrame, returns: DataFrame) -> DataFrame:
+def anomaly_counts_by_day(flagged: DataFrame) -> DataFrame:
     """Per trading day with anomalies: counts by kind and symbols with returns.
 
-    Both sides are first reduced to one row per day, so the join is between
-    two calendar-sized tables.
+    ``flagged`` holds every return with its flags, as from :func:`returns.with_flags`.
     """
-    per_day = anomalies.groupBy("trade_date").agg(
-        F.count(F.lit(1)).alias("n_anomalies"),
+    per_day = flagged.groupBy("trade_date").agg(
+        F.count_if(is_anomaly()).alias("n_anomalies"),
         F.count_if(F.col("flag_big_move") == 1).alias("n_big_moves"),
         F.count_if(F.col("flag_vol_spike") == 1).alias("n_vol_spikes"),
+        F.count(F.lit(1)).alias("n_symbols_with_returns"),
     )
-    with_returns = returns.groupBy("trade_date").agg(F.count(F.lit(1)).alias("n_symbols_with_returns"))
-    return per_day.join(with_returns, "trade_date", "left").select(
-        "trade_date",
-        "n_anomalies",
-        "n_big_moves",
-        "n_vol_spikes",
-        F.coalesce(F.col("n_symbols_with_returns"), F.lit(0)).cast("bigint").alias("n_symbols_with_returns"),
-    )
+    return per_day.where(F.col("n_anomalies") > 0)
 
 
 def anomalies_by_exchange(anomalies: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -83,19 +78,16 @@ def anomalies_by_exchange(anomalies: DataFrame, instruments: DataFrame) -> DataF
     )
 
 
-def anomaly_streaks(returns: DataFrame, anomalies: DataFrame) -> DataFrame:
+def anomaly_streaks(flagged: DataFrame) -> DataFrame:
     """Runs of consecutive anomalous bars per symbol: first and last trading day and length.
 
-    Consecutive means adjacent rows of the symbol's returns table, so days
-    without a bar do not break a run.  Each bar is numbered within its symbol;
-    along a run, the bar number minus the anomaly's own rank is constant,
-    which labels the run (gaps and islands) with two windows whose partitions
-    hold one row per symbol and trading day.
+    ``flagged`` holds every return with its flags. Consecutive means adjacent rows of a symbol,
+    so days without a bar do not break a run. Along a run, the bar number minus the anomaly's
+    own rank is constant, which labels the run; both windows use one shuffle by symbol.
     """
     w = Window.partitionBy("symbol").orderBy("trade_date")
-    numbered = returns.select("symbol", "trade_date", F.row_number().over(w).alias("bar_no"))
-    flagged = numbered.join(anomalies.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_semi")
-    labelled = flagged.withColumn("run", F.col("bar_no") - F.row_number().over(w))
+    numbered = flagged.withColumn("bar_no", F.row_number().over(w)).where(is_anomaly())
+    labelled = numbered.withColumn("run", F.col("bar_no") - F.row_number().over(w))
     return labelled.groupBy("symbol", "run").agg(
         F.min("trade_date").alias("start_date"),
         F.max("trade_date").alias("end_date"),

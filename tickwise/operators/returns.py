@@ -10,7 +10,7 @@ the lake.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.expressions import (
@@ -35,10 +35,7 @@ def bar_features(latest: DataFrame, baseline_bars: int = VOLUME_BASELINE_BARS) -
     """
     w = Window.partitionBy("symbol").orderBy("date")
     return latest.select(
-        "symbol",
-        "date",
-        "close",
-        "volume",
+        "*",
         F.lag("close").over(w).alias("prev_close"),
         F.avg("volume").over(w.rowsBetween(-baseline_bars, -1)).alias("avg_volume_20"),
     )
@@ -70,17 +67,17 @@ def daily_returns(bars: DataFrame) -> DataFrame:
     return daily_returns_from_latest(latest_bars(bars))
 
 
-def flag_anomalies(
+def with_flags(
     rows: DataFrame,
     move_threshold: float = BIG_MOVE_THRESHOLD,
     spike_threshold: float = VOLUME_SPIKE_THRESHOLD,
 ) -> DataFrame:
-    """Keeps feature rows with a big move or a volume spike, adding the multiple and flags.
+    """Adds the volume multiple and the flags of a big move and a volume spike to feature rows.
 
     ``rows`` hold ``daily_return``, ``volume`` and ``avg_volume_20``.
     Thresholds are strict and compare unrounded doubles.
     """
-    flagged = rows.select(
+    return rows.select(
         "symbol",
         "trade_date",
         "close_price",
@@ -92,9 +89,19 @@ def flag_anomalies(
         flag_big_move(F.col("daily_return"), move_threshold).alias("flag_big_move"),
         flag_volume_spike(F.col("volume_multiple"), spike_threshold).alias("flag_vol_spike"),
     )
-    return flagged.where((F.col("flag_big_move") == 1) | (F.col("flag_vol_spike") == 1)).select(
-        *ANOMALY_COLUMNS
-    )
+
+
+def is_anomaly() -> Column:
+    return (F.col("flag_big_move") == 1) | (F.col("flag_vol_spike") == 1)
+
+
+def flag_anomalies(
+    rows: DataFrame,
+    move_threshold: float = BIG_MOVE_THRESHOLD,
+    spike_threshold: float = VOLUME_SPIKE_THRESHOLD,
+) -> DataFrame:
+    """Keeps the feature rows with a big move or a volume spike, with their flags."""
+    return with_flags(rows, move_threshold, spike_threshold).where(is_anomaly()).select(*ANOMALY_COLUMNS)
 
 
 def anomalies_from_latest(

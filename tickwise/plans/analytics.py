@@ -118,11 +118,13 @@ def anomaly_summary_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
     return reports.anomaly_summary_by_symbol(anomalies(spark, folder))
 
 
+def _flagged_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every daily return with its anomaly flags."""
+    return returns.with_flags(returns.returns_from_features(returns.bar_features(latest_bars(spark, folder))))
+
+
 def anomaly_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    latest = latest_bars(spark, folder)
-    return reports.anomaly_counts_by_day(
-        returns.anomalies_from_latest(latest), returns.daily_returns_from_latest(latest)
-    )
+    return reports.anomaly_counts_by_day(_flagged_returns(spark, folder))
 
 
 def trading_gaps_for(spark: SparkSession, folder: str, min_gap_days: int = 7) -> DataFrame:
@@ -202,7 +204,7 @@ def payload_status_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bad_bars(spark: SparkSession, folder: str) -> DataFrame:
-    return PL.bad_bars(PL.classify(PL.choose_responses(T.raw_payloads(spark, folder))))
+    return PL.bad_bars(PL.classify(T.raw_payloads(spark, folder)))
 
 
 def missing_raw_symbols(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,7 +252,4 @@ def macro_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def anomaly_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive anomalous bars per symbol."""
-    latest = latest_bars(spark, folder)
-    return reports.anomaly_streaks(
-        returns.daily_returns_from_latest(latest), returns.anomalies_from_latest(latest)
-    )
+    return reports.anomaly_streaks(_flagged_returns(spark, folder))

@@ -13,9 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators import curation
-from tickwise.plans import incremental, pipeline
+from tickwise.plans import analytics, incremental, pipeline
 from tickwise.plans import tables as T
 from tickwise.session import fresh_subdir, work_root
+from tickwise.sources import lake
 
 
 def _run_folder(spark: SparkSession, job: str) -> str:
@@ -26,24 +27,31 @@ def _database_name(job: str) -> str:
     return f"{job}_{uuid.uuid4().hex[:8]}"
 
 
-def default_snapshot_day(spark: SparkSession, folder: str) -> str:
+def fetch_list(spark: SparkSession, folder: str, symbols: list[str] | None = None) -> DataFrame:
+    """The given symbols, or else the tracked instruments."""
+    if symbols is None:
+        return curation.tracked_symbols(T.instruments(spark, folder))
+    return spark.createDataFrame([(s,) for s in symbols], "symbol string").distinct()
+
+
+def default_snapshot_day(spark: SparkSession, folder: str, symbols: list[str] | None = None) -> str:
     """Newest snapshot day of the raw log that curates cleanly for the tracked symbols."""
     raw = T.raw_payloads(spark, folder)
-    day = pipeline.latest_curable_day(raw, curation.tracked_symbols(T.instruments(spark, folder)))
+    day = pipeline.latest_curable_day(raw, fetch_list(spark, folder, symbols))
     if day is None:
         raise pipeline.CurationError("no snapshot day of the raw log can be curated")
     return day
 
 
-def land_raw_snapshot_for(spark: SparkSession, folder: str, dt: str) -> DataFrame:
-    symbols = curation.tracked_symbols(T.instruments(spark, folder))
-    return pipeline.land_raw_snapshot(T.raw_payloads(spark, folder), symbols, dt, _run_folder(spark, "raw-lake"))
+def land_raw_snapshot_for(spark: SparkSession, folder: str, dt: str, symbols: list[str] | None = None) -> DataFrame:
+    listed = fetch_list(spark, folder, symbols)
+    return pipeline.land_raw_snapshot(T.raw_payloads(spark, folder), listed, dt, _run_folder(spark, "raw-lake"))
 
 
-def default_landing_day(spark: SparkSession, folder: str) -> str:
+def default_landing_day(spark: SparkSession, folder: str, symbols: list[str] | None = None) -> str:
     """Newest snapshot day of the raw log whose tracked responses all pass the landing screen."""
     raw = T.raw_payloads(spark, folder)
-    day = pipeline.latest_landable_day(raw, curation.tracked_symbols(T.instruments(spark, folder)))
+    day = pipeline.latest_landable_day(raw, fetch_list(spark, folder, symbols))
     if day is None:
         raise curation.ScreeningError("no snapshot day of the raw log passes the landing screen")
     return day
@@ -53,9 +61,9 @@ def land_raw_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return land_raw_snapshot_for(spark, folder, default_landing_day(spark, folder))
 
 
-def curate_prices_for(spark: SparkSession, folder: str, dt: str) -> DataFrame:
-    symbols = curation.tracked_symbols(T.instruments(spark, folder))
-    return pipeline.curate_prices(T.raw_payloads(spark, folder), symbols, dt, _run_folder(spark, "bar-lake"))
+def curate_prices_for(spark: SparkSession, folder: str, dt: str, symbols: list[str] | None = None) -> DataFrame:
+    listed = fetch_list(spark, folder, symbols)
+    return pipeline.curate_prices(T.raw_payloads(spark, folder), listed, dt, _run_folder(spark, "bar-lake"))
 
 
 def curate_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,15 +83,15 @@ def register_curated_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_refresh_for(
-    spark: SparkSession, folder: str, dt: str, fail_on_anomalies: bool = True
+    spark: SparkSession, folder: str, dt: str, fail_on_anomalies: bool = True, symbols: list[str] | None = None
 ) -> DataFrame:
     """Seeds a fresh lake with the existing bar snapshots, then runs the daily refresh for ``dt``."""
     root = _run_folder(spark, "daily-refresh")
     pipeline.seed_curated_lake(T.price_bars(spark, folder), root)
-    symbols = curation.tracked_symbols(T.instruments(spark, folder))
+    listed = fetch_list(spark, folder, symbols)
     return pipeline.daily_refresh(
         T.raw_payloads(spark, folder),
-        symbols,
+        listed,
         dt,
         root,
         database=_database_name("market"),
@@ -96,21 +104,41 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return daily_refresh_for(spark, folder, default_snapshot_day(spark, folder), fail_on_anomalies=False)
 
 
-# Arrival rounds used when replaying a whole bar table through a maintained table.
-REPLAY_ROUNDS = 6
-
-
 def merge_latest_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Replays every snapshot day, newest first, through the one-bar-per-day upsert."""
+    """Merges every snapshot day on its own into the latest bars, the first one twice."""
     location = f"{_run_folder(spark, 'latest-bars')}/table"
     bars = T.price_bars(spark, folder)
-    incremental.replay(spark, location, bars, incremental.merge_snapshot_days, REPLAY_ROUNDS, ascending=False)
+    days = incremental.snapshot_days(bars)
+    incremental.merge_each_day(spark, location, bars, days)
+    incremental.merge_each_day(spark, location, bars, days[:1])
     return incremental.read_latest_bars(spark, location)
 
 
 def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Replays every snapshot day in ascending order through the bar-facts table; returns its returns."""
+    """Applies the snapshot days one by one, in order, to the bar facts; returns their daily returns."""
     location = f"{_run_folder(spark, 'bar-facts')}/table"
     bars = T.price_bars(spark, folder)
-    incremental.replay(spark, location, bars, incremental.refresh_bar_facts, REPLAY_ROUNDS, ascending=True)
+    for day in incremental.snapshot_days(bars):
+        incremental.refresh_bar_facts(spark, location, incremental.of_day(bars, day))
     return incremental.maintained_returns(spark, location)
+
+
+def _stored_fact(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    location = f"{_run_folder(spark, 'facts')}/{name}"
+    lake.refresh_parquet_table(rows, location)
+    return spark.read.parquet(location)
+
+
+def fct_daily_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuilds the stored table of daily returns."""
+    return _stored_fact(spark, "fct_daily_returns", analytics.daily_returns(spark, folder))
+
+
+def fct_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuilds the stored table of anomalies."""
+    return _stored_fact(spark, "fct_anomalies", analytics.anomalies(spark, folder))
+
+
+def fct_sharpe_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuilds the stored table of Sharpe ratios."""
+    return _stored_fact(spark, "fct_sharpe_ratio", analytics.sharpe_ratio(spark, folder))

@@ -18,6 +18,7 @@ _RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
 }
@@ -37,7 +38,8 @@ def recommended_conf() -> dict[str, str]:
 def apply_recommended(spark: SparkSession) -> None:
     """Sets the runtime-changeable recommended settings on an existing session."""
     for k, v in _RECOMMENDED.items():
-        spark.conf.set(k, v)
+        if k.startswith("spark.sql."):
+            spark.conf.set(k, v)
 
 
 def shared_dir(spark: SparkSession) -> str | None:

@@ -16,11 +16,14 @@ a ticker such as ``0412345`` into a number.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tickwise.schemas import BAR_COLUMNS, BAR_SCHEMA
+from tickwise.sources import arrivals
 
 RAW_FOLDER = "raw"
 CURATED_FOLDER = "prices_daily_csv"
@@ -93,6 +96,20 @@ def write_curated_csv(bars: DataFrame, root: str) -> None:
     )
 
 
+def write_quarantine(rejected: DataFrame, location: str) -> None:
+    """Stores rejected responses under ``dt=D``, replacing only those days."""
+    days = rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt")
+    days.parquet(location)
+
+
+def empty_days(rows: DataFrame, root: str, file_format: str, days: list[date]) -> None:
+    """Empties stored days that have no rows any more, which a partitioned write can't. ``rows`` gives the columns."""
+    none = rows.sparkSession.createDataFrame([], rows.drop("dt").schema)
+    for day in days:
+        if arrivals.exists(rows.sparkSession, f"{root}/dt={day}"):
+            none.write.mode("overwrite").format(file_format).option("header", True).save(f"{root}/dt={day}")
+
+
 def scan_curated_csv(spark: SparkSession, root: str) -> DataFrame:
     """Curated bars of every snapshot day, typed by the fixed bar schema."""
     return (

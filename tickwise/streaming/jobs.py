@@ -2,7 +2,7 @@
 
 Each job reads files as they land in a folder (the raw log or the curated
 bar lake), processes every micro-batch with ``foreachBatch``, and keeps its
-results in a maintained table (:mod:`tickwise.sources.bucketed`).  Progress
+results in a maintained table (:mod:`tickwise.sources.arrivals`).  Progress
 lives in the query's checkpoint folder, so a restart resumes after the last
 committed batch; a batch replayed after a failure is harmless because every
 update is newest-wins and idempotent.  Rows may arrive in any order and late
@@ -21,53 +21,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DateType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
-from tickwise.operators import maintained
+from tickwise.operators import curation
 from tickwise.operators import payloads as PL
-from tickwise.operators.curation import BAD_BAR
-from tickwise.functions import payload as P
-from tickwise.plans import incremental
+from tickwise.plans import incremental, pipeline
 from tickwise.schemas import BAR_COLUMNS, BAR_SCHEMA, RAW_PAYLOAD_SCHEMA
-from tickwise.sources import bucketed
+from tickwise.sources import arrivals
 
 LOG = logging.getLogger(__name__)
 
-# One chosen response per (symbol, dt) with its classification and typed bars.
-RESPONSE_SCHEMA = StructType(
-    [
-        StructField("symbol", StringType()),
-        StructField("dt", DateType()),
-        StructField("fetch_id", LongType()),
-        StructField("fetched_at", TimestampType()),
-        StructField("status", StringType()),
-        StructField("n_bars", LongType()),
-        StructField("n_bad_bars", LongType()),
-        StructField(
-            "bars",
-            ArrayType(
-                StructType(
-                    [
-                        StructField("date", DateType()),
-                        StructField("open", DoubleType()),
-                        StructField("high", DoubleType()),
-                        StructField("low", DoubleType()),
-                        StructField("close", DoubleType()),
-                        StructField("volume", LongType()),
-                    ]
-                )
-            ),
-        ),
-    ]
+# One response per (symbol, dt) and batch, with its classification and typed bars.
+RESPONSE_SCHEMA = (
+    "symbol string, dt date, fetch_id bigint, fetched_at timestamp, status string, n_bars bigint, n_bad_bars bigint, "
+    "bars array<struct<date: date, open: double, high: double, low: double, close: double, volume: bigint>>"
 )
 
 
@@ -100,10 +66,10 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
 
 
 def stream_latest_bars(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None) -> None:
-    """Upserts each batch of arriving bars into the one-bar-per-day table (greater dt wins)."""
+    """Adds each batch of arriving bars to the latest bars (greater dt wins)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incremental.merge_snapshot_days(spark, table, batch)
+        arrivals.write(batch.select(*BAR_COLUMNS), table, f"{batch_id:09d}")
 
     run_available(bar_stream(spark, source, max_files), handle, checkpoint, "latest_bars")
 
@@ -115,18 +81,20 @@ def stream_bar_facts(
     checkpoint: str,
     max_files: int | None = None,
     alert: Callable[[int], None] | None = None,
+    corrected: Callable[[DataFrame], None] | None = None,
 ) -> None:
-    """Applies each batch of arriving bars to the bar-facts table, correcting touched symbols.
+    """Applies each batch of arriving bars to the bar facts, correcting the bars that depend on them.
 
-    The table is the per-symbol state across batches: a late or restated bar
-    recomputes its symbol, adding, changing or removing the anomaly rows it
-    affects.  After each batch the anomaly count is taken from the table and,
-    when above zero, reported through ``alert`` (a warning by default).
+    ``corrected`` receives the facts that a batch added or changed; a bar among them without
+    flags is no anomaly any more. After each batch the anomalies are counted and, when there
+    are any, reported through ``alert`` (a warning by default).
     """
     report = alert or (lambda n: LOG.warning("anomaly gate: %d anomaly rows", n))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incremental.refresh_bar_facts(spark, table, batch)
+        changed = incremental.refresh_bar_facts(spark, table, batch)
+        if corrected:
+            corrected(changed)
         n = incremental.maintained_anomalies(spark, table).count()
         if n > 0:
             report(n)
@@ -134,66 +102,18 @@ def stream_bar_facts(
     run_available(bar_stream(spark, source, max_files), handle, checkpoint, "bar_facts")
 
 
-def _classified_responses(batch: DataFrame) -> DataFrame:
-    """The batch's chosen response per (symbol, dt), classified, with its typed bars."""
-    classified = PL.classify(PL.choose_responses(batch))
-    usable = (F.col("status") == P.OK) & (F.col("n_bad_bars") == 0)
-    bars = F.transform(
-        F.col("entries"),
-        lambda e: F.struct(
-            F.try_to_date(e["k"], "yyyy-MM-dd").alias("date"),
-            *[P.price_value(e["f"].getItem(k)).alias(name) for name, k in P.PRICE_FIELDS.items()],
-            P.volume_value(e["f"].getItem(P.FIELD_VOLUME)).alias("volume"),
-        ),
-    )
-    return classified.select(
-        "symbol",
-        "dt",
-        "fetch_id",
-        "fetched_at",
-        "status",
-        "n_bars",
-        "n_bad_bars",
-        F.when(usable, bars).alias("bars"),
-    )
-
-
-def merge_responses(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Keeps one response per (symbol, dt): the greatest fetched_at, then fetch_id."""
-    return maintained.newest_wins(
-        stored, incoming, ["symbol", "dt"], ["fetched_at", "fetch_id"], RESPONSE_SCHEMA.fieldNames()
-    )
-
-
 def stream_responses(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None) -> None:
-    """Keeps the winning classified response of every (symbol, dt) as fetches land.
-
-    The table is bucketed by snapshot day, so a late fetch rewrites only its
-    own day.  A fetch that loses the choice leaves the table as it was.
-    """
+    """Keeps every batch's classified responses as fetches land; readers choose among them."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        bucketed.update(spark, table, RESPONSE_SCHEMA, _classified_responses(batch), merge_responses, n_buckets=None)
+        arrivals.write(curation.typed_responses(batch), table, f"{batch_id:09d}")
 
     run_available(raw_stream(spark, source, max_files), handle, checkpoint, "responses")
 
 
 def read_responses(spark: SparkSession, table: str) -> DataFrame:
-    return bucketed.read(spark, table, RESPONSE_SCHEMA)
-
-
-def curated_bars_of(responses: DataFrame) -> DataFrame:
-    """Bars of the usable responses, one row per distinct date key."""
-    return responses.select("symbol", "dt", F.explode("bars").alias("b")).select(
-        "symbol", "b.date", "b.open", "b.high", "b.low", "b.close", "b.volume", "dt"
-    ).select(*BAR_COLUMNS)
-
-
-def quarantine_of(responses: DataFrame) -> DataFrame:
-    """Responses that gave no bars, with their status (bad_bar for ok with a bad bar)."""
-    rejected = responses.where(F.col("bars").isNull())
-    reason = F.when(F.col("status") == P.OK, F.lit(BAD_BAR)).otherwise(F.col("status"))
-    return rejected.select("symbol", "dt", "fetch_id", reason.alias("status"))
+    """The winning response of each (symbol, dt): the greatest fetched_at, then fetch_id."""
+    return PL.choose_responses(arrivals.read(spark, table, RESPONSE_SCHEMA))
 
 
 def status_counts_of(responses: DataFrame) -> DataFrame:
@@ -201,48 +121,20 @@ def status_counts_of(responses: DataFrame) -> DataFrame:
     return PL.payload_status_counts(responses.select("symbol", "dt", "status", "n_bad_bars"))
 
 
-def write_curated_outputs(responses: DataFrame, bars_location: str, quarantine_location: str) -> None:
-    """Writes the curated bars and the quarantine, both partitioned by dt."""
-    (
-        curated_bars_of(responses)
-        .repartition("dt", "symbol")
-        .sortWithinPartitions("dt", "symbol", "date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dt")
-        .parquet(bars_location)
-    )
-    (
-        quarantine_of(responses)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dt")
-        .parquet(quarantine_location)
-    )
-
-
-def stream_curate_raw(
-    spark: SparkSession,
-    source: str,
-    root: str,
-    checkpoint: str,
-    max_files: int | None = None,
-) -> None:
+def stream_curate_raw(spark: SparkSession, source: str, root: str, checkpoint: str, max_files: int | None = None) -> None:
     """Curates raw responses as they land: bars and quarantine per touched snapshot day.
 
-    After each batch the days it touched are rewritten in the bar and
-    quarantine folders from the maintained responses, so a late or rerun
-    fetch that wins replaces its pair's bars or quarantine entry.
+    After each batch the days it touched are written again from the responses kept so far, so a
+    late or rerun fetch that wins replaces its pair's bars or quarantine entry.
     """
     table = f"{root}/responses"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = bucketed.update(
-            spark, table, RESPONSE_SCHEMA, _classified_responses(batch), merge_responses, n_buckets=None
-        )
-        if touched:
-            days = bucketed.read(spark, table, RESPONSE_SCHEMA, touched)
-            write_curated_outputs(days, f"{root}/bars", f"{root}/quarantine")
+        name = f"{batch_id:09d}"
+        arrivals.write(curation.typed_responses(batch), table, name)
+        touched = arrivals.read(spark, table, RESPONSE_SCHEMA, [name]).select("dt").distinct().collect()
+        days = read_responses(spark, table).where(F.col("dt").isin([r[0] for r in touched]))
+        pipeline.store_curated_days(days, root, f"{root}/quarantine")
 
     run_available(raw_stream(spark, source, max_files), handle, checkpoint, "curate_raw")
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tickwise.operators import checks
 from tickwise.plans import incremental
 from tickwise.plans import tables as T
-from tickwise.schemas import BAR_COLUMNS, BAR_SCHEMA
 from tickwise.session import fresh_subdir, work_root
+from tickwise.sources import lake
 from tickwise.streaming import jobs as S
 
 # Files per arrival wave, and files taken per micro-batch.
@@ -85,4 +85,4 @@ def stream_curate_raw(spark: SparkSession, folder: str) -> DataFrame:
         "stream-curate-raw",
         lambda src, root, cp: S.stream_curate_raw(spark, src, root, cp, FILES_PER_BATCH),
     )
-    return spark.read.schema(BAR_SCHEMA).parquet(f"{root}/bars").select(*BAR_COLUMNS)
+    return lake.scan_curated_csv(spark, lake.curated_root(root))
