@@ -14,6 +14,10 @@ from tickwise.session import fresh_subdir, work_root
 from tickwise.sources.tables import table_path
 
 
+#: Small, as workers still hold memory of the stages before.
+MEMO_WORDS = 200_000
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the compression classifier takes for good."""
     model = quality.fit(docs, spark.read.parquet(table_path(folder, "labels")))
@@ -41,7 +45,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def pack_windows(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents' token ids in windows of 2048."""
-    return packing.pack(docs, queries.tokenizer_path())
+    return packing.pack(docs, queries.tokenizer_path(), memo_words=MEMO_WORDS)
 
 
 STAGES = [

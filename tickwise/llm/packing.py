@@ -26,10 +26,10 @@ from tokenizers import Tokenizer
 WINDOW = 2048
 END_ID = 1
 MAX_OPEN = 4096
-#: Words whose ids a Python worker remembers; when full, it starts anew.
+#: Words whose ids a Python worker remembers unless told otherwise; when full, it starts anew.
 MEMO_WORDS = 1_000_000
 #: Bytes of text that are tokenised at once.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 #: A word and the marks behind it, which the tokenizer always parts.
 _MARKS = r"(\pL)([^\s\pL\pN]+)(\s|\z)"
 
@@ -44,7 +44,8 @@ class WordMemo:
     copied after that. Marks at a word's end are words of their own here.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, limit: int = MEMO_WORDS) -> None:
+        self._limit = limit
         self._tokenizer = Tokenizer.from_file(path)
         self._forget()
 
@@ -71,7 +72,7 @@ class WordMemo:
         per_text = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self._slots) + len(distinct) > MEMO_WORDS:
+        if len(self._slots) + len(distinct) > self._limit:
             self._forget()
         if new := [w for w in distinct if w not in self._slots]:
             self._learn(new)
@@ -181,7 +182,7 @@ class _Packer:
             self._emit(pieces, out)
 
 
-def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int = END_ID, memo_words: int = MEMO_WORDS) -> DataFrame:
     """Sequences of at most ``window`` ids that hold every document (doc_id, text) once.
 
     A document's ids are those of its text and ``end_id``; a null or empty text has ``end_id``
@@ -190,10 +191,11 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int
     (``doc_tokens``), and its place: ``sequence_id`` and ``offset``. A sequence is full or as
     long as a power of two. Rows are documents: a repeated doc_id is packed once for each row.
     ``tokenizer_path`` must exist on every executor, and the tokenizer must drop white space.
+    Fewer ``memo_words`` save memory and cost time; the result stays the same.
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = _memo(tokenizer_path)
+        memo = _memo(tokenizer_path, memo_words)
         packer = _Packer(window, TaskContext.get().partitionId() << 40)
         for batch in batches:
             texts = pc.fill_null(batch.column(1).cast(pa.large_string()), "")
@@ -208,6 +210,7 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int
                     begin = end
                 at = to
                 yield _rows(out)
+            pa.default_memory_pool().release_unused()
         out = []
         packer.pour(out)
         yield _rows(out)
@@ -215,12 +218,12 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(packed, PIECES)
 
 
-_MEMOS: dict[str, WordMemo] = {}
+_MEMOS: dict[tuple[str, int], WordMemo] = {}
 
 
-def _memo(path: str) -> WordMemo:
+def _memo(path: str, limit: int) -> WordMemo:
     """The worker's memo for a tokenizer; tasks that share a worker share it."""
-    if path not in _MEMOS:
+    if (path, limit) not in _MEMOS:
         _MEMOS.clear()
-        _MEMOS[path] = WordMemo(path)
-    return _MEMOS[path]
+        _MEMOS[path, limit] = WordMemo(path, limit)
+    return _MEMOS[path, limit]
