@@ -33,7 +33,7 @@ PERCENT = 75
 FEW = 8
 HUBS = 6
 #: A shingle in over one document in so many is frequent; there are at most so many times as many as a document has.
-FREQUENT_ONE_IN = 5000
+FREQUENT_ONE_IN = 20_000
 #: Sets of a large group that are compared with as many others at once.
 BLOCK = 2048
 #: Shingles among which recurring ones are counted at once.
