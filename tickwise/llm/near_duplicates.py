@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ HUBS = 6
 FREQUENT_ONE_IN = 20_000
 #: Sets of a large group that are compared with as many others at once.
 BLOCK = 2048
+#: Least signatures of a set that are kept to tell whether two sets have met under one of them before.
+FIRST_SIGNATURES = 16
 #: Shingles among which recurring ones are counted at once.
 COUNTED = 6_000_000
 #: Sets of frequent shingles use pairs up to the second size and single shingles from the first; linked sets share a way.
@@ -272,8 +275,22 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     return with_both.where(F.arrow_udf(_similar, "boolean")("left", "right")).select("a", "b").checkpoint()
 
 
+def _earlier(table: pa.Table) -> tuple[np.ndarray, int]:
+    """For each set its ``firsts`` below the table's signature, in a row filled up with that signature; and the signature."""
+    signature = table.column("signature")[0].as_py()
+    lengths = pc.list_value_length(table.column("firsts")).to_numpy().astype(np.int64)
+    place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    earlier = np.full((len(lengths), FIRST_SIGNATURES), signature)
+    earlier[np.repeat(np.arange(len(lengths)), lengths), place] = pc.list_flatten(table.column("firsts")).to_numpy()
+    return np.minimum(earlier, signature), signature
+
+
 def _compared(table: pa.Table) -> pa.Table:
-    """Pairs of sets in different groups that may be linked, among two blocks of sets with one signature."""
+    """Pairs of sets in different groups that may be linked, among two blocks of sets with one signature.
+
+    Pairs that have an earlier signature in common are left to that one.
+    """
+    earlier, signature = _earlier(table)
     own, root, size = (table.column(c).to_numpy() for c in ("a", "root", "size"))
     first = table.column("block").to_numpy() == table.column("low").to_numpy()
     second = table.column("block").to_numpy() == table.column("high").to_numpy()
@@ -293,7 +310,9 @@ def _compared(table: pa.Table) -> pa.Table:
                 x = i[k]
                 fits = np.bitwise_count(others ^ lines[k]).sum(axis=1) <= _most_different(size[j].astype(np.int64) + size[x])
                 fits &= (root[j] != root[x]) & ((first[x] & second[j]) | (second[x] & first[j]))
-                y = own[j[fits]]
+                fitting = j[fits]
+                met = np.isin(earlier[fitting], earlier[x][earlier[x] != signature]).any(axis=1)
+                y = own[fitting[~met]]
                 pairs.append(np.stack([np.minimum(y, own[x]), np.maximum(y, own[x])]))
     a, b = np.concatenate(pairs, axis=1)
     return pa.table({"a": a, "b": b})
@@ -308,9 +327,10 @@ def _across(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame
     split = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
     split = split.where(F.col("low") < F.col("high")).select("signature", F.ceil(F.col("n") / BLOCK).cast("int").alias("n_blocks"))
     dealt = placed.join(split, "signature").withColumn("block", F.pmod(F.xxhash64("a"), F.col("n_blocks")).cast("int"))
-    dealt = dealt.join(sets.select(F.col("set_id").alias("a"), "bitmap"), "a")
+    firsts = dealt.groupBy("a").agg(F.slice(F.sort_array(F.collect_list("signature")), 1, FIRST_SIGNATURES).alias("firsts"))
+    dealt = dealt.join(sets.select(F.col("set_id").alias("a"), "bitmap"), "a").join(firsts, "a")
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    met = met.select("signature", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "a", "root", "size", "bitmap")
+    met = met.select("signature", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "a", "root", "size", "bitmap", "firsts")
     return met.groupBy("signature", "low", "high").applyInArrow(_compared, "a long, b long").distinct()
 
 
