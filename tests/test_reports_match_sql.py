@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import duck
 from tests.frames import difference
-from tickwise.plans import analytics
+from tickwise.plans import analytics, jobs
 from tickwise.plans import analytics_sql as SQL
 
 REPORTS = {
@@ -44,6 +44,13 @@ REPORTS = {
     "excess_sharpe_ratio": (analytics.excess_sharpe_ratio, SQL.EXCESS_SHARPE_RATIO_SQL),
     "missing_raw_symbols": (analytics.missing_raw_symbols, SQL.MISSING_RAW_SYMBOLS_SQL),
     "anomaly_streaks": (analytics.anomaly_streaks, SQL.ANOMALY_STREAKS_SQL),
+    "split_candidates": (analytics.split_candidates, SQL.SPLIT_CANDIDATES_SQL),
+    "split_adjusted_bars": (jobs.split_adjusted_bars, SQL.SPLIT_ADJUSTED_BARS_SQL),
+    "bar_version_history": (jobs.bar_version_history, SQL.BAR_VERSIONS_SQL),
+    "vendor_latency": (analytics.vendor_latency, SQL.VENDOR_LATENCY_SQL),
+    "portfolio_risk_contributions": (analytics.portfolio_risk_contributions, SQL.RISK_CONTRIBUTIONS_SQL),
+    "portfolio_var_backtest": (jobs.portfolio_var_backtest, SQL.VAR_BACKTEST_SQL),
+    "repair_holdings": (jobs.repair_holdings, SQL.REPAIR_HOLDINGS_SQL),
 }
 
 # Ratios of sums and square roots may differ in the last digits between engines.

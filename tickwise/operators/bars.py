@@ -57,6 +57,27 @@ def snapshot_restatements(bars: DataFrame) -> DataFrame:
     )
 
 
+def bar_versions(bars: DataFrame) -> DataFrame:
+    """One row per stated version of a bar, with the snapshot days from and until which it held.
+
+    Neighbouring snapshots with the same values (NULL equal to NULL) are one version; values
+    that return later begin a new one. The bars known on a day are the versions with
+    ``valid_from`` up to it and ``valid_to`` after it or NULL.
+    """
+    version = F.struct(*_VALUE_COLUMNS)
+    stated = bars.groupBy("symbol", "date", "dt").agg(*[F.first(c).alias(c) for c in _VALUE_COLUMNS])
+    w = Window.partitionBy("symbol", "date").orderBy("dt")
+    marked = stated.withColumn("changed", (~version.eqNullSafe(F.lag(version).over(w))).cast("int"))
+    numbered = marked.withColumn("version", F.sum("changed").over(w))
+    versions = numbered.groupBy("symbol", "date", "version").agg(
+        *[F.first(c).alias(c) for c in _VALUE_COLUMNS],
+        F.min("dt").alias("valid_from"),
+        F.count(F.lit(1)).alias("n_snapshots"),
+    )
+    until = F.lead("valid_from").over(Window.partitionBy("symbol", "date").orderBy("valid_from"))
+    return versions.select("symbol", "date", *_VALUE_COLUMNS, "valid_from", until.alias("valid_to"), "n_snapshots")
+
+
 def bar_quality_counts(bars: DataFrame) -> DataFrame:
     """Per snapshot day: rows, symbols, repeated rows, NULL/zero closes, zero volumes.
 

@@ -67,6 +67,22 @@ def payload_status_counts(statuses: DataFrame) -> DataFrame:
     )
 
 
+def vendor_latency(raw: DataFrame) -> DataFrame:
+    """Per snapshot day: how long after it began (in UTC) the chosen responses arrived, in seconds.
+
+    A response is late when it came after the day. The texts aren't read.
+    """
+    chosen = choose_responses(raw.select("symbol", "dt", "fetch_id", "fetched_at"))
+    began = F.unix_date("dt").cast("long") * 86_400_000_000
+    delays = chosen.select("dt", ((F.unix_micros("fetched_at") - began) / 1e6).alias("delay"))
+    return delays.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("n_symbols"),
+        F.count_if(F.col("delay") >= 86_400).alias("n_late"),
+        F.median("delay").alias("median_delay"),
+        F.max("delay").alias("max_delay"),
+    )
+
+
 def _exploded_entries(classified: DataFrame) -> DataFrame:
     """One row per entry. Only ok responses have entries, so none of them is read again to test its status."""
     return classified.select("symbol", "dt", F.explode_outer("entries").alias("e")).where(F.col("e.k").isNotNull()).select(

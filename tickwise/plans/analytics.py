@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import bars as B
-from tickwise.operators import checks, macro, portfolio, reports, returns, risk
+from tickwise.operators import checks, macro, portfolio, portfolio_risk, reports, returns, risk, splits
 from tickwise.operators import payloads as PL
 from tickwise.plans import tables as T
 
@@ -207,6 +207,18 @@ def bad_bars(spark: SparkSession, folder: str) -> DataFrame:
     return PL.bad_bars(PL.classify(T.raw_payloads(spark, folder)))
 
 
+def vendor_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return PL.vendor_latency(T.raw_payloads(spark, folder))
+
+
+def split_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return splits.split_candidates(latest_bars(spark, folder))
+
+
+def portfolio_risk_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    return portfolio_risk.risk_contributions(T.holdings(spark, folder), daily_returns(spark, folder))
+
+
 def missing_raw_symbols(spark: SparkSession, folder: str) -> DataFrame:
     return PL.missing_raw_symbols(T.instruments(spark, folder), T.raw_payloads(spark, folder))
 

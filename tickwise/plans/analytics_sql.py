@@ -416,6 +416,125 @@ FROM price_bars
 GROUP BY dt
 """
 
+# Big moves at usual volume that a split by a simple ratio explains.
+SPLIT_CANDIDATES_SQL = f"""
+WITH {_FEATURES_CTE},
+moves AS (
+  SELECT symbol, date AS trade_date, prev_close, close AS close_price,
+         volume / nullif(avg_volume_20, 0) AS volume_multiple
+  FROM features
+  WHERE abs(close / nullif(prev_close, 0) - 1) > 0.05
+),
+tried AS (
+  SELECT m.*, ratio AS split_ratio, close_price / prev_close / ratio - 1 AS adjusted_return
+  FROM moves m, (SELECT unnest([1/10, 1/5, 1/4, 1/3, 1/2, 2, 3, 4, 5, 10]::DOUBLE[]) AS ratio) r
+  WHERE NOT coalesce(volume_multiple > 3, false)
+)
+SELECT symbol, trade_date, prev_close, close_price, split_ratio, adjusted_return, volume_multiple
+FROM tried WHERE abs(adjusted_return) <= 0.05
+QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY abs(adjusted_return), split_ratio) = 1
+"""
+
+# Bars restated for the splits after them.
+SPLIT_ADJUSTED_BARS_SQL = f"""
+WITH bars AS ({LATEST_BARS_SQL}),
+splits AS ({SPLIT_CANDIDATES_SQL}),
+later AS (
+  SELECT b.symbol, b.date, product(s.split_ratio) AS factor
+  FROM bars b JOIN splits s ON s.symbol = b.symbol AND s.trade_date > b.date
+  GROUP BY b.symbol, b.date
+),
+factors AS (
+  SELECT b.*, coalesce(l.factor, 1) AS factor
+  FROM bars b LEFT JOIN later l ON l.symbol = b.symbol AND l.date = b.date
+)
+SELECT symbol, date, open * factor AS open, high * factor AS high, low * factor AS low,
+       close * factor AS close, volume / factor AS volume, factor
+FROM factors
+"""
+
+# Stated versions of each bar and the snapshot days between which they held.
+BAR_VERSIONS_SQL = """
+WITH stated AS (SELECT DISTINCT symbol, date, open, high, low, close, volume, dt FROM price_bars),
+marked AS (
+  SELECT *, CASE WHEN (open, high, low, close, volume) IS NOT DISTINCT FROM
+                      lag((open, high, low, close, volume)) OVER (PARTITION BY symbol, date ORDER BY dt)
+                 THEN 0 ELSE 1 END AS changed
+  FROM stated
+),
+numbered AS (SELECT *, sum(changed) OVER (PARTITION BY symbol, date ORDER BY dt) AS version FROM marked),
+versions AS (
+  SELECT symbol, date, open, high, low, close, volume, version, min(dt) AS valid_from, count(*) AS n_snapshots
+  FROM numbered GROUP BY ALL
+)
+SELECT symbol, date, open, high, low, close, volume, valid_from,
+       lead(valid_from) OVER (PARTITION BY symbol, date ORDER BY valid_from) AS valid_to, n_snapshots
+FROM versions
+"""
+
+# Delay of each snapshot day's final responses, in seconds after the day began.
+VENDOR_LATENCY_SQL = """
+WITH chosen AS (
+  SELECT dt, (epoch_us(fetched_at) - epoch_us(dt::TIMESTAMP)) / 1e6 AS delay
+  FROM raw_payloads
+  QUALIFY row_number() OVER (PARTITION BY symbol, dt ORDER BY fetched_at DESC, fetch_id DESC) = 1
+)
+SELECT dt, count(*) AS n_symbols, count(*) FILTER (WHERE delay >= 86400) AS n_late,
+       median(delay) AS median_delay, max(delay) AS max_delay
+FROM chosen GROUP BY dt
+"""
+
+# Share of each portfolio's variance by symbol.
+RISK_CONTRIBUTIONS_SQL = PORTFOLIO_DAILY_RETURNS_SQL + """,
+added AS (
+  SELECT h.portfolio_id, h.symbol, r.trade_date, sum(h.weight * r.daily_return) AS added
+  FROM portfolio_holdings h JOIN returns r ON h.symbol = r.symbol
+  WHERE h.weight IS NOT NULL AND r.daily_return IS NOT NULL
+  GROUP BY h.portfolio_id, h.symbol, r.trade_date
+),
+held AS (SELECT portfolio_id, symbol, count(*) AS n_priced_days FROM added GROUP BY portfolio_id, symbol)
+SELECT h.portfolio_id, h.symbol, h.n_priced_days,
+       CASE WHEN min(p.portfolio_return) < max(p.portfolio_return)
+            THEN covar_pop(coalesce(a.added, 0), p.portfolio_return) / var_pop(p.portfolio_return) END AS risk_share
+FROM held h JOIN pdr p ON p.portfolio_id = h.portfolio_id
+LEFT JOIN added a ON a.portfolio_id = h.portfolio_id AND a.symbol = h.symbol AND a.trade_date = p.trade_date
+GROUP BY h.portfolio_id, h.symbol, h.n_priced_days
+"""
+
+# Days on which a portfolio lost more than the value at risk of the 252 returns before.
+VAR_BACKTEST_SQL = PORTFOLIO_DAILY_RETURNS_SQL + """,
+windows AS (
+  SELECT portfolio_id, trade_date, portfolio_return,
+         list(portfolio_return) OVER (PARTITION BY portfolio_id ORDER BY trade_date
+                                      ROWS BETWEEN 252 PRECEDING AND 1 PRECEDING) AS earlier
+  FROM pdr
+),
+forecasts AS (
+  SELECT *, CASE WHEN len(earlier) = 252 THEN -list_sort(earlier)[13] END AS forecast FROM windows
+)
+SELECT portfolio_id, count(forecast) AS n_tested,
+       count(*) FILTER (WHERE portfolio_return < -forecast) AS n_exceptions,
+       count(*) FILTER (WHERE portfolio_return < -forecast) / nullif(count(forecast), 0) AS exception_rate,
+       max(trade_date) FILTER (WHERE portfolio_return < -forecast) AS last_exception
+FROM forecasts GROUP BY portfolio_id
+"""
+
+# Holdings matched to instruments up to case and outer spaces.
+REPAIR_HOLDINGS_SQL = """
+WITH alike AS (
+  SELECT lower(trim(symbol, ' ')) AS key, count(DISTINCT symbol) AS n, min(symbol) AS only_symbol
+  FROM instruments WHERE symbol IS NOT NULL GROUP BY key
+),
+found AS (
+  SELECT h.*, h.symbol IN (SELECT symbol FROM instruments WHERE symbol IS NOT NULL) AS exact, a.n, a.only_symbol
+  FROM portfolio_holdings h LEFT JOIN alike a ON a.key = lower(trim(h.symbol, ' '))
+)
+SELECT holding_id, portfolio_id, symbol, weight,
+       CASE WHEN exact THEN 'exact' WHEN n = 1 THEN 'repaired' WHEN n > 1 THEN 'ambiguous' ELSE 'unknown' END AS match,
+       CASE WHEN exact THEN symbol WHEN n = 1 THEN only_symbol END AS resolved_symbol
+FROM found
+"""
+
 # Runs of consecutive anomalous bars per symbol (gaps and islands over bar numbers).
 ANOMALY_STREAKS_SQL = f"""
 WITH {_FEATURES_CTE},

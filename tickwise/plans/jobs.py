@@ -11,8 +11,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickwise.operators import curation
+from tickwise.operators import bars, curation, portfolio_risk, splits
 from tickwise.plans import analytics, incremental, pipeline
 from tickwise.plans import tables as T
 from tickwise.session import fresh_subdir, work_root
@@ -129,6 +130,32 @@ def _stored_fact(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def split_adjusted_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuilds the stored table of bars restated for splits."""
+    return _stored_fact(spark, "split_adjusted_bars", splits.split_adjusted_bars(analytics.latest_bars(spark, folder)))
+
+
+def bar_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuilds the stored table of bar versions."""
+    return _stored_fact(spark, "bar_versions", bars.bar_versions(T.price_bars(spark, folder)))
+
+
+def portfolio_var_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Tests each portfolio's value at risk, and stores the days that broke it as a table of their own."""
+    returns = analytics.portfolio_daily_returns(spark, folder)
+    forecasts = _stored_fact(spark, "var_forecasts", portfolio_risk.value_at_risk_forecasts(returns))
+    _stored_fact(spark, "var_exceptions", forecasts.where(portfolio_risk.is_exception()))
+    return portfolio_risk.backtest(forecasts)
+
+
+def repair_holdings(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches holdings to instruments, and stores those without a clear match for review."""
+    matched = portfolio_risk.repair_holdings(T.holdings(spark, folder), T.instruments(spark, folder))
+    stored = _stored_fact(spark, "holdings", matched)
+    _stored_fact(spark, "holdings_for_review", stored.where(F.col("resolved_symbol").isNull()))
+    return stored
+
+
 def fct_daily_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuilds the stored table of daily returns."""
     return _stored_fact(spark, "fct_daily_returns", analytics.daily_returns(spark, folder))
