@@ -124,6 +124,21 @@ def test_spans_and_common_extensions():
     assert one.span(2, 7) == other.span(0, 5)
 
 
+def test_likeness_of_texts_with_scattered_edits():
+    rng = np.random.default_rng(3)
+    vocabulary = ["".join(rng.choice(list("abcdefghij"), n)) for n in rng.integers(2, 10, 2000)]
+    like = lambda one, other: fingerprints.likeness(*(fingerprints.fingerprint(x.encode()) for x in (one, other)))
+    for size in (200, 2_000, 20_000):
+        words = list(rng.choice(vocabulary, size))
+        edited = [w if k % 50 else "changed" for k, w in enumerate(words, 25)]
+        assert like(" ".join(words), " ".join(edited)) > 0.7
+        assert like(" ".join(words), " ".join(rng.choice(vocabulary, size))) < 0.1
+    assert like("x" * 9000, "x" * 4000 + "y" + "x" * 5000) > 0.9
+    assert 0.3 < like("call me at noon", "call me at nine") < 1
+    assert like("\n".join(["one line, often repeated"] * 900), "\n".join(["one line, often repeated"] * 450 + ["x"] + ["one line, often repeated"] * 450)) > 0.9
+    assert like("", "some text") == 0 and like("", "") == 1
+
+
 def test_edited_texts_follow_the_order_of_ids(docs):
     unique = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     rows = sorted(texts(unique), reverse=True)

@@ -4,9 +4,10 @@ The prefix array of a text holds the polynomial hash, modulo a prime, of its fir
 every i. The hash of any span follows from two entries, so equality of spans takes one
 comparison and the longest common extension of two places a binary search.
 
-A fingerprint keeps the array's entries at up to ``CUTS`` places that the text itself picks:
-where the hash of the next few bytes is least. Texts that share a passage pick the same places
-in it. The spans between them are then compared by their hashes alone.
+A fingerprint cuts the text at places that the text itself picks, where the hash of the next few
+bytes is the least around, and keeps the length and hash of every span between two cuts. An edit
+changes the spans next to it alone, so texts of any length that share passages share spans. The
+first bytes are cut finely, so that short texts have several spans too.
 """
 
 from __future__ import annotations
@@ -22,9 +23,13 @@ from pyspark.sql import functions as F
 
 PRIME = (1 << 31) - 1
 BASES = (911382323, 972663749)
-GRAM = 24
-CUTS = 32
-_CUT = np.dtype([("gram", "<u4"), ("place", "<u4"), ("first", "<u4"), ("second", "<u4")])
+#: Bytes hashed at a place, and how far around it their hash has to be the least. Cuts lie some 33 bytes apart.
+GRAM, REACH = 8, 16
+#: The same for the first ``FINE`` bytes, with cuts some 5 bytes apart.
+FINE, FINE_GRAM, FINE_REACH = 64, 2, 2
+#: Longer spans are divided; the length takes a span's lowest 8 bits.
+LONGEST = 255
+
 
 
 class _Powers:
@@ -55,10 +60,23 @@ class PrefixHashes:
         """The hash of the bytes from ``start`` to ``end``, the same wherever they lie."""
         return tuple(int(x) for x in (self.sums[:, end] + PRIME - self.sums[:, start]) % PRIME * _Powers.down[:, start] % PRIME)
 
-    def grams(self) -> np.ndarray:
-        """The first base's hash of the ``GRAM`` bytes from each place on."""
-        sums = self.sums[0]
-        return (sums[GRAM:] + PRIME - sums[:-GRAM]) % PRIME * _Powers.down[0, : len(sums) - GRAM] % PRIME
+    def spans(self, bounds: np.ndarray) -> np.ndarray:
+        """Length and hash, in one number, of every span between two neighbours of ``bounds``."""
+        ends = self.sums[:, bounds]
+        first, second = (ends[:, 1:] + PRIME - ends[:, :-1]) % PRIME * _Powers.down[:, bounds[:-1]] % PRIME
+        return (first << np.uint64(33) | second << np.uint64(2)) & ~np.uint64(LONGEST) | np.diff(bounds).astype(np.uint64)
+
+    def cuts(self, gram: int, reach: int, end: int) -> np.ndarray:
+        """Places before ``end`` where the hash of ``gram`` bytes is the least for ``reach``, a power of two, places either way."""
+        sums = self.sums[0, : end + 1]
+        if len(sums) <= gram:
+            return np.zeros(0, np.int64)
+        grams = (sums[gram:] + PRIME - sums[:-gram]) % PRIME * _Powers.down[0, : len(sums) - gram] % PRIME
+        grams = (grams * np.uint64(0x9E3779B1) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+        least, width = np.pad(grams, reach, constant_values=0xFFFFFFFF), 1
+        while width < reach:
+            least, width = np.minimum(least[:-width], least[width:]), 2 * width
+        return np.flatnonzero((grams < least[: len(grams)]) & (grams <= least[reach + 1 :]))
 
     def common(self, start: int, other: PrefixHashes, other_start: int) -> int:
         """For how many bytes the texts agree from these places on."""
@@ -73,45 +91,24 @@ class PrefixHashes:
 
 
 def fingerprint(text: bytes) -> str:
-    """A text's fingerprint: equal for equal texts, of some 700 characters at most."""
+    """A text's fingerprint: equal for equal texts, about a third as long as a long text."""
     hashes = PrefixHashes(text)
-    places = np.zeros(0, np.int64)
-    if hashes.length > GRAM:
-        grams = hashes.grams() * np.uint64(0x9E3779B1) & np.uint64(0xFFFFFFFF)
-        few = np.flatnonzero(grams <= np.partition(grams, 4 * CUTS)[4 * CUTS]) if len(grams) > 4 * CUTS else np.arange(len(grams))
-        few = few[np.lexsort((few, grams[few]))]
-        picked = few[np.concatenate([[True], grams[few][1:] != grams[few][:-1]])][:CUTS]
-        places = np.sort(picked)
-    cuts = np.zeros(len(places) + 1, _CUT)
-    cuts["place"] = np.append(places, hashes.length)
-    cuts["first"], cuts["second"] = hashes.sums[:, cuts["place"]]
-    if len(places):
-        cuts["gram"][:-1] = grams[places]
-    return base64.b64encode(cuts.tobytes()).decode()
+    places = hashes.cuts(FINE_GRAM, FINE_REACH, FINE), hashes.cuts(GRAM, REACH, hashes.length)
+    bounds = np.unique(np.concatenate([[0], *places, [hashes.length]]))
+    if len(wide := np.flatnonzero(np.diff(bounds) > LONGEST)):
+        bounds = np.unique(np.concatenate([bounds, *(np.arange(bounds[k], bounds[k + 1], LONGEST) for k in wide)]))
+    return base64.b64encode(hashes.spans(bounds).astype("<u8").tobytes()).decode()
 
 
 def likeness(one: str, other: str) -> float:
     """The share of two texts, from 0 to 1, that lies in spans which their fingerprints show to be the same."""
     if one == other:
         return 1.0
-    a, b = (np.frombuffer(base64.b64decode(x), _CUT) for x in (one, other))
-    total = int(a["place"][-1]) + int(b["place"][-1])
-    _, i, j = np.intersect1d(a["gram"][:-1], b["gram"][:-1], return_indices=True)
-    order = np.argsort(i)
-    i, j = i[order], j[order]
-
-    def entries(cuts: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Place and prefix hashes at the start, at the common cuts and at the end."""
-        inner = np.stack([cuts[c][np.append(at, len(cuts) - 1)] for c in ("place", "first", "second")]).astype(np.int64)
-        return np.concatenate([np.zeros((3, 1), np.int64), inner], axis=1)
-
-    x, y = entries(a, i), entries(b, j)
-    _Powers.grow(int(max(x[0].max(), y[0].max())) + 1)
-    same = (np.diff(x[0]) == np.diff(y[0])) & (np.diff(x[0]) > 0)
-    for k in range(len(BASES)):
-        spans = [np.mod(np.diff(e[k + 1]), PRIME).astype(np.uint64) * _Powers.down[k, e[0][:-1]] % PRIME for e in (x, y)]
-        same &= spans[0] == spans[1]
-    return 2 * int(np.diff(x[0])[same].sum()) / total
+    a, b = (np.frombuffer(base64.b64decode(x), "<u8") for x in (one, other))
+    total = sum(int((x & LONGEST).sum()) for x in (a, b))
+    (a, n), (b, m) = (np.unique(x, return_counts=True) for x in (a, b))
+    same, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    return 2 * int(((same & LONGEST).astype(np.int64) * np.minimum(n[i], m[j])).sum()) / total
 
 
 def _in_order(docs: DataFrame) -> DataFrame:
