@@ -164,6 +164,20 @@ def test_main_text_of_pages(spark):
     assert found == {0: "Head & more\nOne two three\nFour", 1: found[0], 2: found[0], 3: "", 4: "", 5: "a b\nc"}
 
 
+def test_main_text_keeps_what_stands_beside_the_longest_part(spark):
+    menu, long = '<div class="top"><a href="/">Home</a> | <a href="/b">More</a></div>', "word " * 200
+    pages = [
+        f'{menu}<div class="post"><h1>Head</h1><div class="entry"><p>{long}</p></div></div>',
+        f'{menu}<div class="post"><h2><a href="/2">Linked head</a></h2><div class="entry"><p>{long}</p></div><div class="end">See <a href="/3">this</a></div></div>',
+        f'{menu}<div class="post"><div class="entry"><p>{long}</p><ul><li><a href="/4">Source</a></ul></div></div>',
+        f"{menu}<table><tr><td>{long}<tr><td>Last row</table>",
+    ]
+    rows = [(k, "http://a.example/", page) for k, page in enumerate(pages)]
+    found = {r["page_id"]: r["text"].split("\n") for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    long = long.strip()
+    assert found == {0: ["Head", long], 1: ["Linked head", long, "See this"], 2: [long, "Source"], 3: [long, "Last row"]}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality long")

@@ -4,7 +4,8 @@ Each page's elements are scored by the text below them that isn't a menu, notice
 the like. The page votes for the deepest element that holds nearly all of it, named by its
 path of tags and classes with numbers left out. Votes are counted by host in Spark, and every
 page is read again with its host's winning path. A page without such an element, or without
-text in it, uses its own best element.
+text in it, uses its own best element. Outside the element only blocks that are nothing but
+links go, as menus without a telling name; a headline or a section beside the others stays.
 """
 
 from __future__ import annotations
@@ -42,6 +43,8 @@ _LEFT_OUT_NAMES = frozenset(
 )
 _CLOSED_BY_BLOCK = frozenset(["p"])
 _CLOSED_BY_SELF = frozenset("li dd dt tr td th option".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_LINK = re.compile(r"(?:^|\s)href\s*=", re.I)
 #: Elements nested deeper count as children of the one at this depth.
 MAX_DEPTH = 256
 #: The share of a page's text that the element it votes for must hold.
@@ -53,7 +56,7 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 class _Element:
-    __slots__ = ("tag", "path", "parent", "out", "depth")
+    __slots__ = ("tag", "path", "parent", "out", "depth", "heading", "link")
 
     def __init__(self, tag: str, source: str, parent: _Element | None) -> None:
         names = _attributes(source)
@@ -61,6 +64,8 @@ class _Element:
         in_article = parent is not None and "article" in parent.path
         self.tag, self.parent = tag, parent
         self.depth = parent.depth + 1 if parent else 0
+        self.heading = tag in _HEADINGS or (parent is not None and parent.heading)
+        self.link = (tag == "a" and bool(_LINK.search(source))) or (parent is not None and parent.link)
         label = ".".join([tag, *sorted(re.sub(r"\d+", "#", c) for c in names.get("class", "").split())])
         self.path = f"{parent.path}>{label}" if parent else label
         self.out = bool(
@@ -72,25 +77,29 @@ class _Element:
         )
 
 
-def blocks(page: str) -> list[tuple[_Element, str]]:
-    """The page's blocks of text in order, each with the container that holds it; left-out ones are missing."""
-    found: list[tuple[_Element, str]] = []
+def blocks(page: str) -> list[tuple[_Element, str, bool]]:
+    """The page's blocks of text in order, each with the container that holds it and whether it is more than links.
+
+    Left-out ones are missing.
+    """
+    found: list[tuple[_Element, str, bool]] = []
     root = top = _Element("body", "", None)
-    holder, text, at = top, [], 0
+    holder, text, at, prose = top, [], 0, False
 
     def close() -> None:
         if text and (block := " ".join(html.unescape("".join(text)).split())):
-            found.append((holder, block))
+            found.append((holder, block, prose))
         text.clear()
 
     while True:
         token = _TOKEN.search(page, at)
         if not top.out and (part := page[at : token.start() if token else len(page)]):
             if not text:
-                holder = top
+                holder, prose = top, False
                 while holder.tag not in _CONTAINERS:
                     holder = holder.parent
             text.append(part)
+            prose = prose or ((top.heading or not top.link) and any(map(str.isalnum, html.unescape(part))))
         if not token:
             break
         at = token.end()
@@ -119,18 +128,18 @@ def blocks(page: str) -> list[tuple[_Element, str]]:
                 top = element.parent
             top = _Element(tag, token[3], top if top.depth < MAX_DEPTH else top.parent)
     close()
-    return found or [(root, "")]
+    return found or [(root, "", False)]
 
 
-def _best(found: list[tuple[_Element, str]]) -> tuple[str, int]:
+def _best(found: list[tuple[_Element, str, bool]]) -> tuple[str, int]:
     """Path of the deepest element with nearly all text, or of the article around it; and the text's length."""
     sizes: dict[_Element, int] = defaultdict(int)
-    for holder, text in found:
+    for holder, text, _ in found:
         element: _Element | None = holder
         while element:
             sizes[element] += len(text)
             element = element.parent
-    total = sum(len(text) for _, text in found)
+    total = sum(len(text) for _, text, _ in found)
     best = max((e for e, n in sizes.items() if n >= NEARLY_ALL * total), key=lambda e: (e.depth, e.path))
     element = best
     while element:
@@ -146,13 +155,11 @@ def _inside(path: str, within: str) -> bool:
 
 
 def main_text(page: str, path: str | None) -> str:
-    """The text below elements of this path, or below the page's own best one where there is none."""
+    """The page's text without blocks of links outside elements of this path, or outside its own best one where there is none."""
     found = blocks(page)
-    kept = [text for holder, text in found if path and _inside(holder.path, path)]
-    if not any(kept):
-        own = _best(found)[0]
-        kept = [text for holder, text in found if _inside(holder.path, own)]
-    return "\n".join(kept)
+    if not path or not any(_inside(holder.path, path) for holder, _, _ in found):
+        path = _best(found)[0]
+    return "\n".join(text for holder, text, prose in found if prose or _inside(holder.path, path))
 
 
 def _vote(pages: pa.Array) -> pa.Array:
