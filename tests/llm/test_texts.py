@@ -113,6 +113,23 @@ def test_pseudonyms_keep_the_format_and_link_equal_values(spark):
     assert (found[3]["text"], found[3]["n_replaced"], found[4]["text"]) == (None, 0, "")
 
 
+def test_values_beside_other_digits_and_in_other_orders(spark):
+    # All numbers are made up for the test.
+    card, spaced = "4539578763621486", "4539 5787 6362 1486"
+    hidden = [f"{c}{after}" for c in (card, spaced) for after in (" 12/27", " 2027", " 123", f" {card}")] + [f"12 {spaced}", f"27 {card}", f"{card} 12-05-2024"]
+    hidden += ["555-123-4567", "(555) 123-4567", "030 1234567", "06 12 34 56 78", "31.12.2024", "12/31/2024", "1/5/2024", "2024/12/31"]
+    kept = ["4539578763621487 12/27", "31.02.2024", "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15", "version 1.2.3", "12/27"]
+    rows = [(k, f"a {text}, b") for k, text in enumerate(hidden + kept)]
+    found = {r["doc_id"]: r for r in pseudonyms.pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    for k, text in rows:
+        new = found[k]["text"]
+        assert (new == text) == (k >= len(hidden)), (text, new)
+        assert card not in new and spaced not in new
+        assert re.sub(r"\d+", "#", new) == re.sub(r"\d+", "#", text)
+    assert found[0]["text"].endswith(" 12/27, b") and found[1]["text"].endswith(" 2027, b")
+    assert found[3]["n_replaced"] == found[7]["n_replaced"] == found[10]["n_replaced"] == 2
+
+
 def test_digits_are_permuted(spark):
     values = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("v"))
     assert values.select(pseudonyms.permute(F.col("v"), 10, "k").alias("p")).distinct().count() == 1000

@@ -25,14 +25,21 @@ FIRST_DAY, DAY_PARTS = "1925-01-01", (75, 487)
 #: Candidates by kind, in the order in which they are tried.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
-    "date": r"(?:19|20)\d\d-\d\d-\d\d(?!\d)",
+    "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
+    r"|(?:1[ .-])?[2-9]\d\d[ .-]\d{3}[ .-]\d{4}(?!-?\d)|0\d(?:[ .-]?\d\d){4}(?!-?\d)|0\d{2,4}[ /-](?:\d{5,8}|\d{3,4}[ -]\d{3,5})(?!-?\d)",
+    "date": r"(?:19|20)\d\d(?:-\d\d-|/\d\d/|\.\d\d\.)\d\d(?!\d)|\d\d?(?:-\d\d?-|/\d\d?/|\.\d\d?\.)(?:19|20)\d\d(?!\d)",
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "card": r"\d(?:[ -]?\d){12,18}(?![ -]?\d)",
     "social": r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!\d)",
     "secret": r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])|(?<=password=)[0-9A-Za-z]{8,}|(?<=token = \")[0-9A-Za-z]{8,}",
 }
-_ANY = "(?<![A-Za-z0-9])(?:" + "|".join(PATTERNS.values()) + ")"
+_START = "(?<![A-Za-z0-9])"
+#: Numbers of digits that a card can have, the most common first.
+CARD_LENGTHS = (16, 15, 19, 14, 13, 18, 17)
+#: How a card is written where other digits stand next to it: in groups of four or more, not led by a year.
+_CARD_GROUPS = r"^(?!(?:19|20)\d\d[ -])(?:\d{4,}[ -])*\d+$"
+#: Orders of year, month and day, as tried in turn. A date that fits two is read with the day first.
+DATE_ORDERS = ("yyyy-MM-dd", "dd-MM-yyyy", "MM-dd-yyyy", "d-M-yyyy", "M-d-yyyy")
 
 
 def _once(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -97,6 +104,25 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")
 
 
+def _any(text: Column) -> Column:
+    """The pattern of all candidates in a text, with its valid card numbers spelled out.
+
+    Which of the digits in a row are a card's shows only by the check digit, so every length is
+    tried from the start of every group of digits.
+    """
+    runs = F.array_join(F.regexp_extract_all(text, F.lit(_START + r"\d[\d -]{11,}\d"), F.lit(0)), "\n")
+
+    def spelled(digits: Column) -> Column:
+        tried = [F.regexp_extract_all(digits, F.lit(rf"{_START}(?=(\d(?:[ -]?\d){{{n - 1}}})(?!\d))"), F.lit(1)) for n in CARD_LENGTHS]
+        alone = F.regexp_extract_all(digits, F.lit(rf"{_START}(?<!\d[ -])({PATTERNS['card']})"), F.lit(1))
+        grouped = F.filter(F.concat(*tried), lambda c: c.rlike(_CARD_GROUPS))
+        return F.array_join(F.array_distinct(F.filter(F.concat(grouped, alone), lambda c: _passes(_digits(c)))), "|")
+
+    before, after = (_START + "(?:", "|".join(p for kind, p in PATTERNS.items() if kind != "card") + ")")
+    cards = F.when(runs != "", _once(runs, spelled)).otherwise("")
+    return _once(cards, lambda c: F.when(c != "", F.concat(F.lit(before + "(?:"), c, F.lit(r")(?!\d)|" + after))).otherwise(before + after))
+
+
 def _card(value: Column, key: str) -> Column:
     """All digits but the last are permuted; the last is the check digit that fits them."""
     body = _once(_digits(value), lambda d: permute(F.substring(d, F.lit(1), F.length(d) - 1), 10, key))
@@ -105,7 +131,11 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    days = F.date_diff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
+    """The date is moved and written in the order and with the marks of the old one; null where no order fits."""
+    plain = F.translate(value, "/.", "--")
+    read = [(F.try_to_date(plain, order), order) for order in DATE_ORDERS]
+    order = F.coalesce(*(F.when(day.isNotNull(), F.lit(name)) for day, name in read))
+    days = F.date_diff(F.coalesce(*(day for day, _ in read)), F.lit(FIRST_DAY).cast("date"))
     period = DAY_PARTS[0] * DAY_PARTS[1]
 
     def moved(day: Column) -> Column:
@@ -113,7 +143,8 @@ def _date(value: Column, key: str) -> Column:
         sizes = tuple(F.lit(n).cast("long") for n in DAY_PARTS)
         pair = _feistel(F.floor(inside / DAY_PARTS[1]), inside % DAY_PARTS[1], sizes, F.lit(f"{key}|date"))
         new = _once(pair, lambda p: p["l"] * DAY_PARTS[1] + p["r"])
-        return F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (new + day - inside).cast("int")), "yyyy-MM-dd")
+        written = F.call_function("date_format", F.date_add(F.lit(FIRST_DAY).cast("date"), (new + day - inside).cast("int")), order)
+        return F.replace(written, F.lit("-"), F.regexp_extract(value, "[-/.]", 0))
 
     return _once(days, moved)
 
@@ -148,7 +179,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return (
         F.when(whole("email"), _rest(value, "^()[^@]*(@.*)$", "0-9A-Za-z", 36, key))
         .when(whole("phone"), _rest(value, r"^(\+\d{1,3}(?=[ .(-])|)[^@]*()$", "0-9", 10, key))
-        .when(whole("date"), F.when(F.try_to_date(value, "yyyy-MM-dd").isNotNull(), _date(value, key)))
+        .when(whole("date"), _date(value, key))
         .when(whole("ip"), F.when(octets_fit, _ip(value, key)))
         .when(whole("card"), F.when(_passes(_digits(value)), _card(value, key)))
         .when(whole("social"), _rest(value, "^()[^@]*()$", "0-9", 10, key))
@@ -163,13 +194,14 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     ``key`` is the secret that the permutations depend on. Candidates that aren't valid, such
     as a long number with a wrong check digit, stay as they are. A null text stays null.
     """
-    found = F.regexp_extract_all(F.col("text"), F.lit(_ANY), F.lit(0))
-    replaced = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.transform(found, lambda v: F.struct(v.alias("v"), pseudonym(v, key).alias("p"))).alias("found"))
+    values = lambda pattern: F.transform(F.regexp_extract_all("text", pattern, F.lit(0)), lambda v: F.struct(v.alias("v"), pseudonym(v, key).alias("p")))
+    found = _once(_any(F.col("text")), lambda pattern: F.struct(pattern.alias("pattern"), values(pattern).alias("found")))
+    replaced = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", found.alias("x")).select("doc_id", "text", "x.pattern", "x.found")
 
     def joined(between: Column) -> Column:
         parts = F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get(F.col("found"), i)["p"], F.get(F.col("found"), i)["v"], F.lit(""))))
         return F.array_join(parts, "")
 
-    text = F.when(F.size("found") > 0, _once(F.split("text", _ANY, -1), joined)).otherwise(F.col("text"))
+    text = F.when(F.size("found") > 0, _once(F.split("text", F.col("pattern"), -1), joined)).otherwise(F.col("text"))
     count = F.size(F.filter("found", lambda x: x["p"].isNotNull()))
     return replaced.select("doc_id", text.alias("text"), F.greatest(count, F.lit(0)).cast("long").alias("n_replaced"))
