@@ -81,6 +81,14 @@ def test_packed_pieces_restore_every_document(spark):
         assert [o for o, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 256 and ends[-1] & (ends[-1] - 1) == 0
 
 
+def test_every_labelled_text_enters_its_dictionary_from_start_to_end():
+    texts = [b"%05d" % k + b"." * (10 * k) + b"end%05d" % k for k in range(1500)]
+    examples = quality._examples(texts)
+    assert 0.95 * quality.DICTIONARY_BYTES < len(examples) <= quality.DICTIONARY_BYTES
+    assert all(b"%05d." % k in examples and b"end%05d" % k in examples for k in range(1, 1500))
+    assert quality._examples([b"one", b"two"]) == b"one\ntwo" and quality._examples([]) == b""
+
+
 def test_scores_tell_held_out_texts_apart(spark):
     good = [(k, " ".join(words(k, 80))) for k in range(300)]
     bad = [(1000 + k, " ".join(f"{w}###" for w in words(k, 80))) for k in range(100)]

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from tickwise.llm.samples import labelled_texts
 
 DICTIONARY_BYTES = 1 << 18
-SAMPLE_BYTES = 2000
+#: A text enters a dictionary in pieces of at least so many bytes.
+PIECE_BYTES = 80
 LEVEL = 6
 FIT_ROWS = 6000
 #: A text scores as good from this probability on.
@@ -77,11 +78,29 @@ def _logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 0.1) -> n
     return weights
 
 
+def _examples(texts: list[bytes]) -> bytes:
+    """A dictionary's content: an equal share for every text, in pieces from its start to its end.
+
+    What short texts leave of their share goes to the longer ones.
+    """
+    pieces, left = {}, DICTIONARY_BYTES
+    for done, k in enumerate(sorted(range(len(texts)), key=lambda k: len(texts[k]))):
+        text, share = texts[k], max(left // (len(texts) - done) - 1, 0)
+        if len(text) > share:
+            n = max(share // PIECE_BYTES, 1)
+            size = (share - n + 1) // n
+            starts = [(len(text) - size) * i // max(n - 1, 1) for i in range(n)]
+            text = b"\n".join(text[start : start + size] for start in starts)
+        pieces[k] = text
+        left -= len(text) + 1
+    return b"\n".join(pieces[k] for k in range(len(texts)))
+
+
 def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> CompressionModel:
     """Fit the model on the documents (doc_id, text) that ``labels`` (doc_id, quality: 1 good, 0 bad) covers.
 
-    Half of the sampled rows fill the dictionaries with their first ``SAMPLE_BYTES`` bytes, the
-    others fit the weights with their whole texts. Rows without an id, text or label aren't
+    Half of the sampled rows fill the dictionaries with pieces from all their parts, the others
+    fit the weights with their whole texts. Rows without an id, text or label aren't
     used. With under two rows of either label, every text scores the share of good rows
     (one half without any).
     """
@@ -92,7 +111,7 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Compres
         share = (len(good) + 1) / (len(good) + len(bad) + 2)
         return CompressionModel(b"", b"", (float(np.log(share / (1 - share))),) + (0.0,) * 8)
 
-    good_examples, bad_examples = (b"\n".join(t[:SAMPLE_BYTES] for t in texts[::2])[:DICTIONARY_BYTES] for texts in (good, bad))
+    good_examples, bad_examples = (_examples(texts[::2]) for texts in (good, bad))
     sizes = _Sizes(good_examples, bad_examples)
     rest_good, rest_bad = good[1::2], bad[1::2]
     is_good = np.array([1.0] * len(rest_good) + [0.0] * len(rest_bad))
