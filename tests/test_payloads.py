@@ -9,6 +9,7 @@ import datetime as d
 
 import pytest
 
+from tickwise.operators import curation
 from tickwise.operators import payloads as PL
 
 GOOD = (
@@ -38,6 +39,15 @@ CASES = [
     ("BLANK", "", "malformed", 0, 0),
     ("HTML", "<html><body>502 Bad Gateway</body></html>", "malformed", 0, 0),
     ("TRUNC", GOOD[:60], "malformed", 0, 0),
+    ("SINGLE", "{\"a\": 'x'}", "malformed", 0, 0),
+    ("SINGLEKEY", "{\"a\": 1, 'b': 2}", "malformed", 0, 0),
+    ("NESTED", "{\"a\": {\"b\": 'c'}}", "malformed", 0, 0),
+    ("BREAK", '{"a": "x\ny"}', "malformed", 0, 0),
+    ("TWO", '{"a": 1} {"b": 2}', "malformed", 0, 0),
+    ("CLOSED", '{"a": 1}] {}', "malformed", 0, 0),
+    ("CLOSED2", '{"a": 1}} {}', "malformed", 0, 0),
+    ("TEXT", '{"Time Series (Daily)": "{\\"2026-01-06\\": {}}"}', "empty_series", 0, 0),
+    ("TWICE", '{"Time Series (Daily)": {"2026-01-06": {}}, "Time Series (Daily)": null}', "empty_series", 0, 0),
 ]
 
 
@@ -93,3 +103,32 @@ def test_encode_then_classify_round_trip(spark):
     raw = docs.selectExpr("1L AS fetch_id", "symbol", "dt", "CAST(dt AS TIMESTAMP) AS fetched_at", "payload")
     back = PL.extract_bars(PL.classify(raw)).drop("dt")
     assert sorted(back.collect()) == sorted(bars.collect())
+
+
+def test_failure_report_says_why_each_tracked_symbol_fails(spark):
+    bodies = {
+        "FINE": GOOD, "BAD": BAD_BARS, "BLANK": "", "INFO": '{"Information": "upgrade", "b": 1, "Information": 2}', "NONE": "{}",
+        "ERR": '{"Error Message": "early", "Error Message": "caf\\u00e9 \\"x\\""}', "ERRNUMBER": '{"Error Message": 5}',
+        "ERRDIGITS": '{"Error Message": "5"}', "NOTE": '{"Note": "slow", "Time Series (Daily)": {}}', "NOTENULL": '{"Note": null}',
+        "EMPTY": '{"Meta Data": {}, "Time Series (Daily)": {}}', "UNTRACKED": "",
+    }
+    rows = [(i, s, d.date(2026, 1, 7), d.datetime(2026, 1, 7, 22), body) for i, (s, body) in enumerate(bodies.items())]
+    rows += [(90, "FINE", d.date(2026, 1, 7), d.datetime(2026, 1, 7, 21), ""), (91, "FINE", d.date(2026, 1, 8), d.datetime(2026, 1, 9), GOOD)]
+    raw = spark.createDataFrame(rows, "fetch_id bigint, symbol string, dt date, fetched_at timestamp, payload string")
+    listed = spark.createDataFrame([(s, s != "UNTRACKED") for s in [*bodies, "AWAY"]], "symbol string, tracked boolean")
+    report = curation.failure_report(raw, listed).collect()
+    assert {r["symbol"]: tuple(r)[2:] for r in report if r["dt"].day == 7} == {
+        "BAD": ("fails", "bad_bar", None, None),
+        "BLANK": ("fails", "malformed", None, None),
+        "INFO": ("skipped", "no_series", bodies["INFO"], ["Information", "b"]),
+        "NONE": ("skipped", "no_series", "{}", []),
+        "ERR": ("fails", "api_error", 'café "x"', None),
+        "ERRNUMBER": ("fails", "api_error", None, None),
+        "ERRDIGITS": ("fails", "api_error", "5", None),
+        "NOTE": ("fails", "rate_limited", "slow", None),
+        "NOTENULL": ("fails", "rate_limited", None, None),
+        "EMPTY": ("fails", "empty_series", None, ["Meta Data", "Time Series (Daily)"]),
+        "AWAY": ("fails", "missing", None, None),
+    }
+    assert {r["symbol"] for r in report if r["dt"].day == 8} == bodies.keys() - {"FINE", "UNTRACKED"} | {"AWAY"}
+    assert len(report) == 22

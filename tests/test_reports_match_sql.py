@@ -47,6 +47,7 @@ REPORTS = {
     "split_candidates": (analytics.split_candidates, SQL.SPLIT_CANDIDATES_SQL),
     "split_adjusted_bars": (jobs.split_adjusted_bars, SQL.SPLIT_ADJUSTED_BARS_SQL),
     "bar_version_history": (jobs.bar_version_history, SQL.BAR_VERSIONS_SQL),
+    "anomaly_alert_log": (analytics.anomaly_alert_log, SQL.ANOMALY_ALERT_LOG_SQL),
     "vendor_latency": (analytics.vendor_latency, SQL.VENDOR_LATENCY_SQL),
     "portfolio_risk_contributions": (analytics.portfolio_risk_contributions, SQL.RISK_CONTRIBUTIONS_SQL),
     "portfolio_var_backtest": (jobs.portfolio_var_backtest, SQL.VAR_BACKTEST_SQL),

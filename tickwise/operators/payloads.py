@@ -26,8 +26,15 @@ def choose_responses(raw: DataFrame) -> DataFrame:
     return raw.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def with_status(responses: DataFrame) -> DataFrame:
+    """Adds ``top`` (the response's values by key), ``series`` (its bars' texts by date) and ``status``."""
+    parsed = responses.withColumn("top", P.top_level(F.col("payload")))
+    series = F.when(F.map_contains_key("top", P.SERIES_KEY), P.series_map(F.col("payload")))
+    return parsed.withColumn("series", series).withColumn("status", P.status(F.col("top"), F.col("series")))
+
+
 def classify(responses: DataFrame) -> DataFrame:
-    """Adds ``status``, ``entries`` (distinct date keys, last occurrence wins), ``defects`` and bar counts.
+    """Adds ``top``, ``status``, ``entries`` (distinct date keys, last occurrence wins), ``defects`` and bar counts.
 
     Each payload is parsed a fixed number of times per row; repeated date keys
     are resolved by sorting the entries inside the row, never by a shuffle.
@@ -35,22 +42,12 @@ def classify(responses: DataFrame) -> DataFrame:
     ``n_bars`` counts distinct date keys and ``n_bad_bars`` the unusable ones;
     both are 0 unless the status is ok.
     """
-    st = P.status(F.col("payload"))
-    with_status = responses.withColumn("status", st)
-    ordered = F.when(F.col("status") == P.OK, P.sorted_bar_entries(P.series_map(F.col("payload"))))
-    with_entries = (
-        with_status.withColumn("_ordered", ordered)
-        .withColumn("entries", P.with_bar_fields(P.first_per_key(F.col("_ordered"))))
-        .drop("_ordered")
-    )
+    ordered = F.when(F.col("status") == P.OK, P.sorted_bar_entries(F.col("series")))
+    with_entries = with_status(responses).withColumn("entries", P.with_bar_fields(P.first_per_key(ordered))).drop("series")
     checked = F.transform("entries", lambda e: F.struct(e["k"].alias("date_key"), P.bar_defect(e["k"], e["f"]).alias("reason")))
     with_defects = with_entries.withColumn("defects", F.filter(checked, lambda d: d["reason"].isNotNull()))
-    n_bad = F.size("defects")
-    return with_defects.select(
-        "*",
-        F.coalesce(F.size("entries").cast("bigint"), F.lit(0).cast("bigint")).alias("n_bars"),
-        F.when(F.col("status") == P.OK, n_bad.cast("bigint")).otherwise(F.lit(0).cast("bigint")).alias("n_bad_bars"),
-    ).withColumn("n_bars", F.when(F.col("status") == P.OK, F.col("n_bars")).otherwise(F.lit(0).cast("bigint")))
+    sizes = {name: F.coalesce(F.array_size(column), F.lit(0)).cast("bigint") for name, column in (("n_bars", "entries"), ("n_bad_bars", "defects"))}
+    return with_defects.withColumns(sizes)
 
 
 def payload_status(raw: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import bars as B
-from tickwise.operators import checks, macro, portfolio, portfolio_risk, reports, returns, risk, splits
+from tickwise.operators import checks, curation, macro, portfolio, portfolio_risk, replay, reports, returns, risk, splits
 from tickwise.operators import payloads as PL
 from tickwise.plans import tables as T
 
@@ -265,3 +265,13 @@ def macro_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
 def anomaly_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive anomalous bars per symbol."""
     return reports.anomaly_streaks(_flagged_returns(spark, folder))
+
+
+def anomaly_alert_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Anomalies that each snapshot day's run newly raised or withdrew."""
+    return replay.anomaly_changes(T.price_bars(spark, folder))
+
+
+def curation_failure_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracked symbols that fail or are skipped on each snapshot day, with the vendor's message."""
+    return curation.failure_report(T.raw_payloads(spark, folder), T.instruments(spark, folder))

@@ -553,3 +553,31 @@ SELECT symbol, min(trade_date) AS start_date, max(trade_date) AS end_date, CAST(
 FROM labelled
 GROUP BY symbol, run
 """
+
+# Anomalies after each snapshot day's run, compared with those after the run before: a full rebuild for every day.
+ANOMALY_ALERT_LOG_SQL = """
+WITH days AS (SELECT dt, lead(dt) OVER (ORDER BY dt) AS next_dt FROM (SELECT DISTINCT dt FROM price_bars)),
+latest AS (
+  SELECT d.dt, d.next_dt, b.symbol, b.date, b.close, b.volume
+  FROM days d JOIN (SELECT DISTINCT symbol, date, close, volume, dt FROM price_bars) b ON b.dt <= d.dt
+  QUALIFY row_number() OVER (PARTITION BY d.dt, b.symbol, b.date ORDER BY b.dt DESC) = 1
+),
+features AS (
+  SELECT *, lag(close) OVER w AS prev_close, avg(volume) OVER (w ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS avg_volume_20
+  FROM latest WINDOW w AS (PARTITION BY dt, symbol ORDER BY date)
+),
+anomalies AS (
+  SELECT dt, next_dt, symbol, date AS trade_date, close / nullif(prev_close, 0) - 1 AS daily_return,
+         volume / nullif(avg_volume_20, 0) AS volume_multiple,
+         CAST(coalesce(abs(daily_return) > 0.05, false) AS INTEGER) AS flag_big_move,
+         CAST(coalesce(volume_multiple > 3, false) AS INTEGER) AS flag_vol_spike
+  FROM features WHERE prev_close IS NOT NULL AND (flag_big_move = 1 OR flag_vol_spike = 1)
+)
+SELECT a.dt, symbol, trade_date, 'raised' AS change, daily_return, volume_multiple, flag_big_move, flag_vol_spike
+FROM anomalies a ANTI JOIN anomalies p ON a.dt = p.next_dt AND a.symbol = p.symbol AND a.trade_date = p.trade_date
+UNION ALL
+SELECT next_dt, symbol, trade_date, 'withdrawn', daily_return, volume_multiple, flag_big_move, flag_vol_spike
+FROM anomalies a
+ANTI JOIN anomalies n ON n.dt = a.next_dt AND a.symbol = n.symbol AND a.trade_date = n.trade_date
+WHERE next_dt IS NOT NULL
+"""
