@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as d
 import os
+import random
 import uuid
 
 from tests.frames import difference
-from tickwise.operators import returns
+from tickwise.operators import maintained, returns
 from tickwise.plans import analytics, incremental, jobs
+from tickwise.sources import arrivals
 from tickwise.streaming import jobs as S
 from tickwise.streaming import runs
 
@@ -29,7 +31,7 @@ def test_merge_order_and_repeats_do_not_matter(spark, scratch):
     )
     location = os.path.join(scratch, f"latest-{uuid.uuid4().hex[:8]}")
     for day in ["2026-01-08", "2026-01-06", "2026-01-07", "2026-01-08"]:
-        incremental.merge_snapshot_day(spark, location, bars, day)
+        incremental.merge_bars(spark, location, incremental.of_day(bars, day))
     got = {r["symbol"]: r["close"] for r in incremental.read_latest_bars(spark, location).collect()}
     assert got == {"A": 1.5, "B": 2.0}
 
@@ -69,6 +71,49 @@ def test_facts_stay_right_when_written_out_in_full(spark, scratch, monkeypatch):
     _same(incremental.maintained_returns(spark, location), returns.daily_returns(everything))
 
 
+def test_merged_bars_are_stored_once_after_compaction(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "COMPACT_MERGES_AFTER", 4)
+    location = os.path.join(scratch, f"latest-{uuid.uuid4().hex[:8]}")
+    days = [_bars(spark, [("A", i, float(dt)) for i in range(1, dt + 1)], dt) for dt in (3, 1, 5, 2, 4, 5, 6)]
+    incremental.merge_each(spark, location, days)
+    want = [(i, 6.0) for i in range(1, 7)]
+    assert sorted((r["date"].day, r["close"]) for r in incremental.read_latest_bars(spark, location).collect()) == want
+    assert len(arrivals.stored(spark, location)) < 4
+    incremental.compact_latest_bars(spark, location)
+    assert sorted((r["date"].day, r["close"]) for r in spark.read.parquet(location).collect()) == want
+    assert len([f for f in os.listdir(location) if not f.startswith(("_", "."))]) == 1
+
+
+def test_facts_in_any_order_with_short_tails(spark, scratch, monkeypatch):
+    monkeypatch.setattr(maintained, "TAIL_BARS", 25)
+    monkeypatch.setattr(incremental, "COMPACT_AFTER", 3)
+    rng, location = random.Random(4), os.path.join(scratch, f"facts-{uuid.uuid4().hex[:8]}")
+    start, everything = d.date(2026, 1, 1), None
+    snapshots = [(dt, dt - rng.choice([8, 8, 8, 40, 90])) for dt in range(60, 80, 3)]
+    snapshots += [(70, 66), (65, 10), (95, 0), (95, 0), (64, 62)]  # late, whole and repeated ones
+    for dt, first in snapshots:
+        seeded = random.Random(dt)  # the same day states the same values again
+        rows = [(s, start + d.timedelta(days=k), 1.0, 1.0, 1.0, float(100 + (k * 7 % 11) + (seeded.random() < 0.1) * 9), 10 ** (k % 9 == 0) * 100, start + d.timedelta(days=dt))
+                for s in "AB" for k in range(max(0, first), dt) if s == "A" or k % 3]
+        day = spark.createDataFrame(rows, BARS).coalesce(1)
+        everything = day if everything is None else everything.unionByName(day)
+        incremental.refresh_bar_facts(spark, location, day)
+        assert incremental.count_anomalies(spark, location) == returns.anomalies(everything).count()
+    _same(incremental.maintained_returns(spark, location), returns.daily_returns(everything))
+    _same(incremental.maintained_anomalies(spark, location), returns.anomalies(everything))
+
+
+def test_a_stream_stores_the_anomaly_that_a_restated_bar_removes(spark, scratch):
+    root, alerts = os.path.join(scratch, f"corrections-{uuid.uuid4().hex[:8]}"), []
+    for n, close in enumerate([20.0, 10.0]):
+        bars = _bars(spark, [("A", 1, 10.0), ("A", 2, close)], n + 3)
+        S.land_files(bars, f"{root}/in", 1, salt="a")
+        S.stream_bar_facts(spark, f"{root}/in", f"{root}/table", f"{root}/progress", alert=alerts.append)
+    found = [[(r["trade_date"].day, r["was_anomaly"], r["is_anomaly"]) for r in S.read_corrections(spark, f"{root}/table", n).collect()] for n in (0, 1)]
+    assert found == [[(2, False, True)], [(2, True, False)]]
+    assert alerts == [1] and incremental.maintained_anomalies(spark, f"{root}/table").isEmpty()
+
+
 def test_maintained_tables_equal_full_rebuilds(spark, sf001):
     _same(jobs.merge_latest_bars(spark, sf001), analytics.latest_bars(spark, sf001))
     _same(jobs.incremental_fact_refresh(spark, sf001), analytics.daily_returns(spark, sf001))

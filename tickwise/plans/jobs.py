@@ -107,19 +107,19 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_latest_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Merges every snapshot day on its own into the latest bars, the first one twice."""
-    location = f"{_run_folder(spark, 'latest-bars')}/table"
-    bars = T.price_bars(spark, folder)
-    days = incremental.snapshot_days(bars)
-    incremental.merge_each_day(spark, location, bars, days)
-    incremental.merge_each_day(spark, location, bars, days[:1])
-    return incremental.read_latest_bars(spark, location)
+    root = _run_folder(spark, "latest-bars")
+    days = incremental.snapshot_days(T.price_bars(spark, folder))
+    bars = incremental.by_day(T.price_bars(spark, folder), f"{root}/days")
+    incremental.merge_each(spark, f"{root}/table", [incremental.of_day(bars, day) for day in days + days[:1]])
+    incremental.compact_latest_bars(spark, f"{root}/table")
+    return incremental.read_latest_bars(spark, f"{root}/table")
 
 
 def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Applies the snapshot days one by one, in order, to the bar facts; returns their daily returns."""
-    location = f"{_run_folder(spark, 'bar-facts')}/table"
-    bars = T.price_bars(spark, folder)
-    for day in incremental.snapshot_days(bars):
+    root = _run_folder(spark, "bar-facts")
+    location, bars = f"{root}/table", incremental.by_day(T.price_bars(spark, folder), f"{root}/days")
+    for day in incremental.snapshot_days(T.price_bars(spark, folder)):
         incremental.refresh_bar_facts(spark, location, incremental.of_day(bars, day))
     return incremental.maintained_returns(spark, location)
 

@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import curation
+from tickwise.operators import curation, maintained
 from tickwise.operators import payloads as PL
 from tickwise.plans import incremental, pipeline
 from tickwise.schemas import BAR_COLUMNS, BAR_SCHEMA, RAW_PAYLOAD_SCHEMA
@@ -66,10 +66,10 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
 
 
 def stream_latest_bars(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None) -> None:
-    """Adds each batch of arriving bars to the latest bars (greater dt wins)."""
+    """Merges each batch of arriving bars into the latest bars (greater dt wins)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrivals.write(batch.select(*BAR_COLUMNS), table, f"{batch_id:09d}")
+        incremental.merge_bars(spark, table, batch.select(*BAR_COLUMNS))
 
     run_available(bar_stream(spark, source, max_files), handle, checkpoint, "latest_bars")
 
@@ -81,27 +81,30 @@ def stream_bar_facts(
     checkpoint: str,
     max_files: int | None = None,
     alert: Callable[[int], None] | None = None,
-    corrected: Callable[[DataFrame], None] | None = None,
 ) -> None:
     """Applies each batch of arriving bars to the bar facts, correcting the bars that depend on them.
 
-    ``corrected`` receives the facts that a batch added or changed; a bar among them without
-    flags is no anomaly any more. After each batch the anomalies are counted and, when there
-    are any, reported through ``alert`` (a warning by default).
+    What a batch changes in the anomaly table is stored as its corrections (:func:`read_corrections`). The
+    number of anomalies is kept from batch to batch and, when it isn't 0, reported through ``alert`` (a warning
+    by default).
     """
     report = alert or (lambda n: LOG.warning("anomaly gate: %d anomaly rows", n))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changed = incremental.refresh_bar_facts(spark, table, batch)
-        if corrected:
-            corrected(changed)
-        n = incremental.maintained_anomalies(spark, table).count()
+        arrivals.write(maintained.corrections_of(changed), f"{table}/corrections", f"{batch_id:09d}")
+        n = incremental.count_anomalies(spark, table)
         if n > 0:
             report(n)
 
     run_available(bar_stream(spark, source, max_files), handle, checkpoint, "bar_facts")
 
 
+def read_corrections(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
+    """Anomalies that a batch added, changed or, where ``is_anomaly`` is false, removed."""
+    return spark.read.parquet(f"{table}/corrections/{arrivals.ARRIVAL}={batch_id:09d}")
+
+
 def stream_responses(spark: SparkSession, source: str, table: str, checkpoint: str, max_files: int | None = None) -> None:
     """Keeps every batch's classified responses as fetches land; readers choose among them."""
 

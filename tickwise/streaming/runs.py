@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import checks
 from tickwise.plans import incremental
 from tickwise.plans import tables as T
 from tickwise.session import fresh_subdir, work_root
@@ -65,7 +64,8 @@ def stream_fct_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_anomaly_count(spark: SparkSession, folder: str) -> DataFrame:
     root = _bar_facts_root(spark, folder, "stream-anomaly-count")
-    return checks.anomaly_count(incremental.maintained_anomalies(spark, f"{root}/table"))
+    count = F.lit(incremental.count_anomalies(spark, f"{root}/table")).cast("long")
+    return spark.range(1).select(count.alias("anomaly_count"), (count == 0).alias("passed"))
 
 
 def stream_payload_status_counts(spark: SparkSession, folder: str) -> DataFrame:
