@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -62,6 +63,18 @@ def test_components_of_a_long_chain(spark):
     assert found == {k: 0 for k in range(61)} | {98: 98, 99: 98}
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer's file")
+def test_remembered_words_give_the_tokenizers_ids():
+    tokenizer, rng = Tokenizer.from_file(TOKENIZER), np.random.default_rng(8)
+    signs = [*"abIiKzZ09 \n\t.,:-'’!?|<>_()ßÉéñÑØœ", "İ", "ı", "Σ", "ς", "e\u0301", "ﬁ", "中", "文", "й", "Й", "ا", "한", "😀", "\u00a0", "\u200b", "K", "Å", "ǅ", "½", "the", "The ", "TARİHİ: "]
+    texts = ["İ- x", "gelİ.", "TARİHİ: 5", ""] + ["".join(rng.choice(signs, rng.integers(1, 30))) for _ in range(4000)]
+    want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    ids, ends = packing.WordMemo(TOKENIZER).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == want
+    memo = packing.WordMemo(TOKENIZER)
+    assert [memo.encode(pa.array([t]))[0].tolist() for t in texts[:500]] == want[:500]
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer's file")
 def test_packed_pieces_restore_every_document(spark):
     rows = [(k, " ".join(words(k, 37 * k % 900)) + "! It's <|endoftext|> DÉJÀ vu, J̌...") for k in range(40)]

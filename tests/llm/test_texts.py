@@ -195,6 +195,17 @@ def test_main_text_keeps_what_stands_beside_the_longest_part(spark):
     assert found == {0: ["Head", long], 1: ["Linked head", long, "See this"], 2: [long, "Source"], 3: [long, "Last row"]}
 
 
+def test_main_text_of_containers_with_misleading_names(spark):
+    body = "<h1>Head</h1><p>" + "word " * 100 + "</p>"
+    side = "<div>Elsewhere: a note beside the article</div><p>All rights reserved.</p>"
+    names = ['class="site has-sidebar"', 'class="content no-header"', 'class="post social-share"', 'id="search-engines-explained"']
+    pages = [f"<div {name}><article>{body}</article></div>{side}" for name in names] + [f"<div {name}>{body}</div>" for name in names]
+    pages += [f'<h1>Head</h1><div class="text">{body[13:]}</div>{side}', f'<article>{body}<div class="comments">I agree</div><div id="ad-12">Buy</div></article>']
+    rows = [(k, f"http://{k}.example/", page) for k, page in enumerate(pages)]
+    found = main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {k: "Head\n" + ("word " * 100).strip() for k in range(len(pages))}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality long")

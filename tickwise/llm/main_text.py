@@ -4,8 +4,9 @@ Each page's elements are scored by the text below them that isn't a menu, notice
 the like. The page votes for the deepest element that holds nearly all of it, named by its
 path of tags and classes with numbers left out. Votes are counted by host in Spark, and every
 page is read again with its host's winning path. A page without such an element, or without
-text in it, uses its own best element. Outside the element only blocks that are nothing but
-links go, as menus without a telling name; a headline or a section beside the others stays.
+text in it, uses its own best element. What lies outside an ``article`` or ``main`` element goes.
+Where pages have neither, a headline stays, and so do sections beside the element in the same
+container, unless they are nothing but links, as menus without a telling name are.
 """
 
 from __future__ import annotations
@@ -34,13 +35,15 @@ _BLOCKS = frozenset(
 #: Elements that hold other blocks, which a page can vote for.
 _CONTAINERS = frozenset("article body center div main section table tbody td tr".split())
 _LEFT_OUT = frozenset("nav footer aside form menu button select dialog fieldset".split())
-#: Words in a class, id or role that mark what isn't part of an article.
+#: Classes, ids and roles of what isn't part of an article, alone or joined by dashes (``cookie-banner``), with numbers left out.
 _LEFT_OUT_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice overlay"
     " pagination paywall popup promo promoted promotion related replies reply respond search share sharing sidebar signup skip"
     " social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Names of an article's own elements. Joined names beside one tell of a feature of it (``post social-share``).
+_OWN_NAMES = frozenset("article body content entry main page post site story text".split())
 _CLOSED_BY_BLOCK = frozenset(["p"])
 _CLOSED_BY_SELF = frozenset("li dd dt tr td th option".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -56,15 +59,18 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 class _Element:
-    __slots__ = ("tag", "path", "parent", "out", "depth", "heading", "link")
+    __slots__ = ("tag", "path", "parent", "out", "depth", "heading", "headline", "link")
 
     def __init__(self, tag: str, source: str, parent: _Element | None) -> None:
         names = _attributes(source)
-        words = set(re.split(r"[^a-z]+", " ".join(names.values()).lower()))
+        joined = [[part for part in re.split(r"[-_\d]+", name) if part] for name in " ".join(names.values()).lower().split()]
+        own = any(len(parts) == 1 and parts[0] in _OWN_NAMES for parts in joined)
+        marked = any(parts and _LEFT_OUT_NAMES.issuperset(parts) and not (own and len(parts) > 1) for parts in joined)
         in_article = parent is not None and "article" in parent.path
         self.tag, self.parent = tag, parent
         self.depth = parent.depth + 1 if parent else 0
         self.heading = tag in _HEADINGS or (parent is not None and parent.heading)
+        self.headline = tag == "h1" or (parent is not None and parent.headline)
         self.link = (tag == "a" and bool(_LINK.search(source))) or (parent is not None and parent.link)
         label = ".".join([tag, *sorted(re.sub(r"\d+", "#", c) for c in names.get("class", "").split())])
         self.path = f"{parent.path}>{label}" if parent else label
@@ -72,30 +78,30 @@ class _Element:
             (parent and parent.out)
             or tag in _LEFT_OUT
             or (tag == "header" and not in_article)
-            or (tag not in ("body", "article", "main") and words & _LEFT_OUT_NAMES and not (tag == "header" and in_article))
+            or (tag not in ("body", "article", "main") and marked and not (tag == "header" and in_article))
             or (source and _HIDDEN.search(source))
         )
 
 
-def blocks(page: str) -> list[tuple[_Element, str, bool]]:
-    """The page's blocks of text in order, each with the container that holds it and whether it is more than links.
+def blocks(page: str) -> list[tuple[_Element, str, bool, bool]]:
+    """The page's blocks of text in order, each with the container that holds it, whether it is more than links, and whether a headline.
 
     Left-out ones are missing.
     """
-    found: list[tuple[_Element, str, bool]] = []
+    found: list[tuple[_Element, str, bool, bool]] = []
     root = top = _Element("body", "", None)
-    holder, text, at, prose = top, [], 0, False
+    holder, text, at, prose, headline = top, [], 0, False, False
 
     def close() -> None:
         if text and (block := " ".join(html.unescape("".join(text)).split())):
-            found.append((holder, block, prose))
+            found.append((holder, block, prose, headline))
         text.clear()
 
     while True:
         token = _TOKEN.search(page, at)
         if not top.out and (part := page[at : token.start() if token else len(page)]):
             if not text:
-                holder, prose = top, False
+                holder, prose, headline = top, False, top.headline
                 while holder.tag not in _CONTAINERS:
                     holder = holder.parent
             text.append(part)
@@ -128,18 +134,18 @@ def blocks(page: str) -> list[tuple[_Element, str, bool]]:
                 top = element.parent
             top = _Element(tag, token[3], top if top.depth < MAX_DEPTH else top.parent)
     close()
-    return found or [(root, "", False)]
+    return found or [(root, "", False, False)]
 
 
-def _best(found: list[tuple[_Element, str, bool]]) -> tuple[str, int]:
+def _best(found: list[tuple[_Element, str, bool, bool]]) -> tuple[str, int]:
     """Path of the deepest element with nearly all text, or of the article around it; and the text's length."""
     sizes: dict[_Element, int] = defaultdict(int)
-    for holder, text, _ in found:
+    for holder, text, *_ in found:
         element: _Element | None = holder
         while element:
             sizes[element] += len(text)
             element = element.parent
-    total = sum(len(text) for _, text, _ in found)
+    total = sum(len(text) for _, text, *_ in found)
     best = max((e for e, n in sizes.items() if n >= NEARLY_ALL * total), key=lambda e: (e.depth, e.path))
     element = best
     while element:
@@ -155,11 +161,20 @@ def _inside(path: str, within: str) -> bool:
 
 
 def main_text(page: str, path: str | None) -> str:
-    """The page's text without blocks of links outside elements of this path, or outside its own best one where there is none."""
+    """The page's text in elements of this path, or in its own best one where there is none, and what belongs to it."""
     found = blocks(page)
-    if not path or not any(_inside(holder.path, path) for holder, _, _ in found):
+    if not path or not any(_inside(holder.path, path) for holder, *_ in found):
         path = _best(found)[0]
-    return "\n".join(text for holder, text, prose in found if prose or _inside(holder.path, path))
+    around, _, label = path.rpartition(">")
+    if label.partition(".")[0] in ("article", "main"):
+        return "\n".join(text for holder, text, *_ in found if _inside(holder.path, path))
+    beside = around if ">" in around else path  # sections right below the body may be anything
+    untitled = not any(headline and _inside(holder.path, beside) for holder, _, _, headline in found)
+    return "\n".join(
+        text
+        for holder, text, prose, headline in found
+        if _inside(holder.path, path) or (prose and _inside(holder.path, beside)) or (headline and untitled)
+    )
 
 
 def _vote(pages: pa.Array) -> pa.Array:

@@ -66,8 +66,10 @@ class WordMemo:
         """All ids of the texts one after another, and where each text's ids end."""
         texts = texts.cast(pa.large_string())
         # Names of special tokens count as written, and a small letter may take an accent that its capital can't.
-        if not pc.any(pc.match_substring_regex(texts, r"<\||[\x{0300}-\x{036F}]")).as_py():
-            texts = pc.replace_substring_regex(pc.ascii_lower(texts), _MARKS, r"\1 \2\3")
+        # The capital I with a dot is such an accent itself in lower case, and belongs to the marks behind it.
+        as_written = pc.match_substring_regex(texts, r"<\||[\x{0130}\x{0300}-\x{036F}]")
+        parted = pc.replace_substring_regex(pc.ascii_lower(texts), _MARKS, r"\1 \2\3")
+        texts = pc.if_else(as_written, texts, parted) if pc.any(as_written).as_py() else parted
         words = pc.ascii_split_whitespace(texts)
         per_text = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
         coded = words.flatten().dictionary_encode()
