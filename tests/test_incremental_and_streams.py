@@ -75,7 +75,7 @@ def test_merged_bars_are_stored_once_after_compaction(spark, scratch, monkeypatc
     monkeypatch.setattr(incremental, "COMPACT_MERGES_AFTER", 4)
     location = os.path.join(scratch, f"latest-{uuid.uuid4().hex[:8]}")
     days = [_bars(spark, [("A", i, float(dt)) for i in range(1, dt + 1)], dt) for dt in (3, 1, 5, 2, 4, 5, 6)]
-    incremental.merge_each(spark, location, days)
+    incremental.merge_each(spark, location, days, lambda day: day)
     want = [(i, 6.0) for i in range(1, 7)]
     assert sorted((r["date"].day, r["close"]) for r in incremental.read_latest_bars(spark, location).collect()) == want
     assert len(arrivals.stored(spark, location)) < 4

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import checks, curation
 from tickwise.operators import payloads as PL
-from tickwise.plans import pipeline
+from tickwise.plans import analytics, jobs, pipeline
 from tickwise.sources import lake
 
 SCHEMA = "fetch_id bigint, symbol string, dt date, fetched_at timestamp, payload string"
@@ -159,3 +159,47 @@ def test_snapshot_policies_agree_on_one_snapshot_and_differ_on_overlaps(spark):
     assert pipeline.fact_rows(overlapping, "all").count() == 7
     with pytest.raises(ValueError):
         pipeline.fact_rows(one, "some")
+
+
+def _data_folder(spark, scratch, closes):
+    """A data folder with made-up bars of one symbol, one holding of it and one of an unknown symbol."""
+    folder = os.path.join(scratch, f"data-{uuid.uuid4().hex[:8]}")
+    _restate(spark, folder, closes)
+    holdings = [(1, 1, "P", "A", 1.0), (2, 1, "P", "gone", 1.0)]
+    spark.createDataFrame(holdings, "holding_id long, portfolio_id long, portfolio_name string, symbol string, weight double").write.parquet(f"{folder}/portfolio_holdings.parquet")
+    listed = spark.createDataFrame([("A", True)], "symbol string, tracked boolean")
+    missing = {c: F.lit(None).cast(t) for c, t in (("name", "string"), ("exchange", "string"), ("currency", "string"), ("asset_type", "string"), ("listed_on", "date"), ("delisted_on", "date"))}
+    listed.withColumns(missing).write.parquet(f"{folder}/instruments.parquet")
+    return folder
+
+
+def _restate(spark, folder, closes):
+    bars = [("A", d.date(2026, 1, k + 1), c, c, c, c, 10, d.date(2026, 2, 1)) for k, c in enumerate(closes)]
+    schema = "symbol string, date date, open double, high double, low double, close double, volume bigint, dt date"
+    spark.createDataFrame(bars, schema).write.mode("overwrite").parquet(f"{folder}/price_bars.parquet")
+
+
+def test_a_second_run_replaces_the_stored_table(spark, scratch):
+    folder = _data_folder(spark, scratch, [10.0, 20.0, 30.0])
+    location = jobs.table_location(spark, folder, "fct_anomalies")
+    assert jobs.fct_anomalies(spark, folder).count() == spark.read.parquet(location).count() == 2
+    _restate(spark, folder, [10.0, 20.0])
+    spark.catalog.refreshByPath(folder)
+    jobs.fct_anomalies(spark, folder)
+    assert [r["trade_date"].day for r in spark.read.parquet(location).collect()] == [2]
+
+
+def test_lines_for_review_are_found_by_name(spark, scratch):
+    folder = _data_folder(spark, scratch, [10.0, 20.0])
+    jobs.repair_holdings(spark, folder)
+    review = spark.read.parquet(jobs.table_location(spark, folder, "holdings_for_review"))
+    assert [r["holding_id"] for r in review.collect()] == [2]
+
+
+def test_the_gates_raise_with_the_count(spark, scratch):
+    folder = _data_folder(spark, scratch, [10.0, 20.0, 30.0])
+    with pytest.raises(checks.AnomalyGateError, match="2 anomaly rows"):
+        analytics.anomaly_gate(spark, folder)
+    with pytest.raises(checks.AnomalyGateError, match="1 anomaly rows"):
+        analytics.anomaly_gate_since(spark, folder, "2026-01-03")
+    assert analytics.anomaly_gate_since(spark, folder, "2026-01-04").first()["passed"]

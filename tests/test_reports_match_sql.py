@@ -6,9 +6,15 @@ import pytest
 
 from tests.conftest import duck
 from tests.frames import difference
-from tickwise.plans import analytics, jobs
+from tickwise.operators import investigation
+from tickwise.plans import analytics, jobs, tables
 from tickwise.plans import analytics_sql as SQL
 
+
+def lake_holes(spark, folder):
+    return investigation.refetch_plan(tables.instruments(spark, folder), tables.price_bars(spark, folder))
+
+
 REPORTS = {
     "latest_bars": (analytics.latest_bars, SQL.LATEST_BARS_SQL),
     "daily_returns": (analytics.daily_returns, SQL.DAILY_RETURNS_SQL),
@@ -47,6 +53,8 @@ REPORTS = {
     "split_candidates": (analytics.split_candidates, SQL.SPLIT_CANDIDATES_SQL),
     "split_adjusted_bars": (jobs.split_adjusted_bars, SQL.SPLIT_ADJUSTED_BARS_SQL),
     "bar_version_history": (jobs.bar_version_history, SQL.BAR_VERSIONS_SQL),
+    "anomaly_investigation": (analytics.anomaly_investigation, SQL.ANOMALY_INVESTIGATION_SQL),
+    "lake_holes": (lake_holes, SQL.LAKE_HOLES_SQL),
     "anomaly_alert_log": (analytics.anomaly_alert_log, SQL.ANOMALY_ALERT_LOG_SQL),
     "vendor_latency": (analytics.vendor_latency, SQL.VENDOR_LATENCY_SQL),
     "portfolio_risk_contributions": (analytics.portfolio_risk_contributions, SQL.RISK_CONTRIBUTIONS_SQL),

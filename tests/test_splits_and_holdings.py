@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
-from tickwise.operators import portfolio_risk, splits
+from tickwise.operators import portfolio, portfolio_risk, splits
 
 
 def day(k: int) -> dt.date:
@@ -27,6 +29,22 @@ def test_bars_before_a_split_are_restated(spark):
     assert adjusted[0]["volume"] == pytest.approx(1000 / 1.5)
 
 
+def test_risk_report_repairs_symbols_and_takes_out_splits(spark):
+    closes = [100.0, 110.0, 55.0, 44.0]
+    bars = spark.createDataFrame([("AB", day(k), c, c, c, c, 1000, day(9)) for k, c in enumerate(closes)], "symbol string, date date, open double, high double, low double, close double, volume long, dt date")
+    listed = spark.createDataFrame([("AB",)], "symbol string")
+    lines = [(1, 1, "ab ", 0.5), (2, 1, "AB", 0.5), (3, 1, "??", 1.0), (4, 2, "??", 1.0)]
+    repaired = portfolio_risk.repair_holdings(spark.createDataFrame(lines, "holding_id long, portfolio_id long, symbol string, weight double"), listed)
+    held = repaired.select("portfolio_id", F.col("resolved_symbol").alias("symbol"), "weight").where("symbol IS NOT NULL")
+    report = portfolio_risk.risk_report(repaired, portfolio.portfolio_daily_returns(held, splits.split_free_returns(bars)))
+    got = {r["portfolio_id"]: r for r in report.collect()}
+    assert tuple(got[2])[1:] == (1, 1, 0, None, None, None, None, None)
+    series = [0.1, 0.0, -0.2]
+    deviation = statistics.stdev(series)
+    want = (3, 1, 3, deviation * 252**0.5, statistics.mean(series) / deviation * 252**0.5, 0.2, 0.2, -0.2)
+    assert tuple(got[1])[1:] == pytest.approx(want)
+
+
 def test_backtest_uses_earlier_returns_only(spark):
     returns = [-0.01 * (k % 7) for k in range(40)] + [-0.2, 0.1]
     rows = spark.createDataFrame([(1, day(k), r) for k, r in enumerate(returns)] + [(2, day(0), 0.1)], "portfolio_id long, trade_date date, portfolio_return double")

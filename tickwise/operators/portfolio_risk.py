@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.functions.expressions import annualize
+from tickwise.operators import portfolio, risk
+
 #: Share of the returns, in percent, that the value at risk leaves out.
 TAIL_PERCENT = 5
 
@@ -61,6 +64,20 @@ def backtest(forecasts: DataFrame) -> DataFrame:
     return counted.select("portfolio_id", "n_tested", "n_exceptions", rate.alias("exception_rate"), "last_exception")
 
 
+def risk_report(repaired: DataFrame, portfolio_returns: DataFrame) -> DataFrame:
+    """One row of risk measures for each portfolio of the ``repaired`` holdings; only counts where it has no return."""
+    lines = repaired.groupBy("portfolio_id").agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("resolved_symbol").isNull()).alias("n_unresolved"))
+    ratio = portfolio.portfolio_sharpe(portfolio_returns).select("portfolio_id", "n_days", annualize(F.col("stddev_return")).alias("volatility_annualized"), "sharpe_annualized")
+    tail = portfolio.portfolio_value_at_risk(portfolio_returns).drop("n_days")
+    series = portfolio_returns.select(F.col("portfolio_id").alias("symbol"), "trade_date", F.col("portfolio_return").alias("daily_return"))
+    fall = risk.max_drawdown(risk.cumulative_returns(series)).select(F.col("symbol").alias("portfolio_id"), "max_drawdown")
+    joined = lines.join(ratio, "portfolio_id", "left").join(tail, "portfolio_id", "left").join(fall, "portfolio_id", "left")
+    return joined.select(
+        "portfolio_id", "n_lines", "n_unresolved", F.coalesce("n_days", F.lit(0)).cast("long").alias("n_days"),
+        "volatility_annualized", "sharpe_annualized", "var_95", "expected_shortfall_95", "max_drawdown",
+    )
+
+
 def repair_holdings(holdings: DataFrame, instruments: DataFrame) -> DataFrame:
     """Every holding with the instrument that its symbol means, up to case and outer spaces.
 

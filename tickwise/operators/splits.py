@@ -52,6 +52,13 @@ def split_candidates(latest: DataFrame, ratios: tuple[float, ...] = RATIOS, tole
     )
 
 
+def split_free_returns(latest: DataFrame) -> DataFrame:
+    """Daily returns in which a likely split counts only with what is left of the move without it."""
+    bars = _with_splits(latest, RATIOS, TOLERANCE).where(F.col("prev_close").isNotNull())
+    change = F.when(F.col("split").isNotNull(), F.col("split.rest")).otherwise(daily_return(F.col("close"), F.col("prev_close")))
+    return bars.select("symbol", F.col("date").alias("trade_date"), change.alias("daily_return"))
+
+
 def split_adjusted_bars(latest: DataFrame, ratios: tuple[float, ...] = RATIOS, tolerance: float = TOLERANCE) -> DataFrame:
     """Every bar with prices times, and volume divided by, the product of the split ratios after it.
 

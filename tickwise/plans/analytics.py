@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import bars as B
-from tickwise.operators import checks, curation, macro, portfolio, portfolio_risk, replay, reports, returns, risk, splits
+from tickwise.operators import checks, curation, investigation, macro, portfolio, portfolio_risk, replay, reports, returns, risk, splits
 from tickwise.operators import payloads as PL
 from tickwise.plans import tables as T
 
@@ -272,6 +272,11 @@ def anomaly_alert_log(spark: SparkSession, folder: str) -> DataFrame:
     return replay.anomaly_changes(T.price_bars(spark, folder))
 
 
+def anomaly_investigation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every anomaly with the context that an analyst needs to explain it."""
+    return investigation.anomaly_investigation(T.price_bars(spark, folder), T.instruments(spark, folder))
+
+
 def curation_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     """Tracked symbols that fail or are skipped on each snapshot day, with the vendor's message."""
     return curation.failure_report(T.raw_payloads(spark, folder), T.instruments(spark, folder))

@@ -554,6 +554,41 @@ FROM labelled
 GROUP BY symbol, run
 """
 
+# Anomalies with their context.
+ANOMALY_INVESTIGATION_SQL = f"""
+WITH {_FEATURES_CTE},
+market AS (SELECT trade_date, median(daily_return) AS market_return FROM returns GROUP BY trade_date),
+restatements AS ({SNAPSHOT_RESTATEMENTS_SQL}),
+splits AS ({SPLIT_CANDIDATES_SQL}),
+neighbours AS (
+  SELECT symbol, date, lag(date) OVER w AS before, lead(date) OVER w AS after FROM latest WINDOW w AS (PARTITION BY symbol ORDER BY date)
+)
+SELECT a.symbol, a.trade_date, i.name, a.daily_return, a.flag_big_move, a.flag_vol_spike, m.market_return,
+       CAST(a.trade_date - n.before AS INTEGER) AS gap_days,
+       EXISTS (SELECT 1 FROM restatements r WHERE r.symbol = a.symbol AND r.trade_date IN (a.trade_date, n.before)) AS restated,
+       s.split_ratio, r.daily_return AS next_return
+FROM anomalies a
+JOIN neighbours n ON n.symbol = a.symbol AND n.date = a.trade_date
+LEFT JOIN market m ON m.trade_date = a.trade_date
+LEFT JOIN instruments i ON i.symbol = a.symbol
+LEFT JOIN splits s ON s.symbol = a.symbol AND s.trade_date = a.trade_date
+LEFT JOIN returns r ON r.symbol = a.symbol AND r.trade_date = n.after
+"""
+
+# Holes in the history of tracked symbols, over the bar lake alone.
+LAKE_HOLES_SQL = """
+WITH days AS (SELECT DISTINCT date FROM price_bars),
+expected AS (
+  SELECT i.symbol, d.date, row_number() OVER (PARTITION BY i.symbol ORDER BY d.date DESC) AS back
+  FROM instruments i JOIN days d ON (i.listed_on IS NULL OR d.date >= i.listed_on) AND (i.delisted_on IS NULL OR d.date < i.delisted_on)
+  WHERE i.tracked
+),
+missing AS (SELECT e.* FROM expected e ANTI JOIN price_bars b ON b.symbol = e.symbol AND b.date = e.date)
+SELECT symbol, count(*) AS n_missing, min(date) AS first_missing, max(date) AS last_missing,
+       CASE WHEN max(back) <= 100 THEN 'compact' ELSE 'full' END AS outputsize
+FROM missing GROUP BY symbol
+"""
+
 # Anomalies after each snapshot day's run, compared with those after the run before: a full rebuild for every day.
 ANOMALY_ALERT_LOG_SQL = """
 WITH days AS (SELECT dt, lead(dt) OVER (ORDER BY dt) AS next_dt FROM (SELECT DISTINCT dt FROM price_bars)),

@@ -1,19 +1,21 @@
 """Pipeline jobs over a data folder, each ``(spark, folder)``.
 
-Each run writes below a fresh folder inside the session's shared work folder
-(``spark.checkpoint.dir``) and returns what it stored, read back lazily.  The
+Jobs write below the session's shared work folder (``spark.checkpoint.dir``) and return what they
+stored, read back lazily.  Tables that a rerun replaces lie at :func:`table_location`; jobs that replay
+arrivals or build a whole lake begin in a fresh folder.  The
 snapshot day of the daily jobs defaults to the newest day of the raw log
 that curation accepts for the whole fetch list.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import bars, curation, portfolio_risk, splits
+from tickwise.operators import bars, curation, investigation, portfolio, portfolio_risk, splits
 from tickwise.plans import analytics, incremental, pipeline
 from tickwise.plans import tables as T
 from tickwise.session import fresh_subdir, work_root
@@ -24,6 +26,15 @@ def _run_folder(spark: SparkSession, job: str) -> str:
     return fresh_subdir(work_root(spark), job)
 
 
+def table_location(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the jobs over ``folder`` keep the table ``name``, the same in every run.
+
+    Names are those of the functions here, and ``var_exceptions``, ``holdings_for_review``, ``unresolved_holdings``, ``raw_lake``,
+    ``bar_lake``, ``backfill_lake`` and ``quarantine``.
+    """
+    return f"{work_root(spark)}/tables/{re.sub('[^A-Za-z0-9.-]+', '_', folder).strip('_')}/{name}"
+
+
 def _database_name(job: str) -> str:
     return f"{job}_{uuid.uuid4().hex[:8]}"
 
@@ -46,7 +57,7 @@ def default_snapshot_day(spark: SparkSession, folder: str, symbols: list[str] |
 
 def land_raw_snapshot_for(spark: SparkSession, folder: str, dt: str, symbols: list[str] | None = None) -> DataFrame:
     listed = fetch_list(spark, folder, symbols)
-    return pipeline.land_raw_snapshot(T.raw_payloads(spark, folder), listed, dt, _run_folder(spark, "raw-lake"))
+    return pipeline.land_raw_snapshot(T.raw_payloads(spark, folder), listed, dt, table_location(spark, folder, "raw_lake"))
 
 
 def default_landing_day(spark: SparkSession, folder: str, symbols: list[str] | None = None) -> str:
@@ -64,7 +75,7 @@ def land_raw_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def curate_prices_for(spark: SparkSession, folder: str, dt: str, symbols: list[str] | None = None) -> DataFrame:
     listed = fetch_list(spark, folder, symbols)
-    return pipeline.curate_prices(T.raw_payloads(spark, folder), listed, dt, _run_folder(spark, "bar-lake"))
+    return pipeline.curate_prices(T.raw_payloads(spark, folder), listed, dt, table_location(spark, folder, "bar_lake"))
 
 
 def curate_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +83,8 @@ def curate_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curate_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    root = _run_folder(spark, "backfill")
-    return pipeline.curate_backfill(T.raw_payloads(spark, folder), root, f"{root}/quarantine")
+    lake_root, quarantine = (table_location(spark, folder, name) for name in ("backfill_lake", "quarantine"))
+    return pipeline.curate_backfill(T.raw_payloads(spark, folder), lake_root, quarantine)
 
 
 def register_curated_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,64 +119,83 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def merge_latest_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Merges every snapshot day on its own into the latest bars, the first one twice."""
     root = _run_folder(spark, "latest-bars")
-    days = incremental.snapshot_days(T.price_bars(spark, folder))
-    bars = incremental.by_day(T.price_bars(spark, folder), f"{root}/days")
-    incremental.merge_each(spark, f"{root}/table", [incremental.of_day(bars, day) for day in days + days[:1]])
-    incremental.compact_latest_bars(spark, f"{root}/table")
+    bars = T.price_bars(spark, folder)
+    days = incremental.snapshot_days(bars)
+    incremental.store_by_day(bars, f"{root}/days")
+    incremental.merge_each(spark, f"{root}/table", days + days[:1], lambda day: incremental.stored_day(spark, f"{root}/days", day))
     return incremental.read_latest_bars(spark, f"{root}/table")
 
 
 def incremental_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Applies the snapshot days one by one, in order, to the bar facts; returns their daily returns."""
     root = _run_folder(spark, "bar-facts")
-    location, bars = f"{root}/table", incremental.by_day(T.price_bars(spark, folder), f"{root}/days")
-    for day in incremental.snapshot_days(T.price_bars(spark, folder)):
-        incremental.refresh_bar_facts(spark, location, incremental.of_day(bars, day))
+    location, bars = f"{root}/table", T.price_bars(spark, folder)
+    incremental.store_by_day(bars, f"{root}/days")
+    for day in incremental.snapshot_days(bars):
+        incremental.refresh_bar_facts(spark, location, incremental.stored_day(spark, f"{root}/days", day))
     return incremental.maintained_returns(spark, location)
 
 
-def _stored_fact(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
-    location = f"{_run_folder(spark, 'facts')}/{name}"
+def _stored_fact(spark: SparkSession, folder: str, name: str, rows: DataFrame) -> DataFrame:
+    location = table_location(spark, folder, name)
     lake.refresh_parquet_table(rows, location)
     return spark.read.parquet(location)
 
 
 def split_adjusted_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuilds the stored table of bars restated for splits."""
-    return _stored_fact(spark, "split_adjusted_bars", splits.split_adjusted_bars(analytics.latest_bars(spark, folder)))
+    return _stored_fact(spark, folder, "split_adjusted_bars", splits.split_adjusted_bars(analytics.latest_bars(spark, folder)))
 
 
 def bar_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuilds the stored table of bar versions."""
-    return _stored_fact(spark, "bar_versions", bars.bar_versions(T.price_bars(spark, folder)))
+    return _stored_fact(spark, folder, "bar_version_history", bars.bar_versions(T.price_bars(spark, folder)))
 
 
 def portfolio_var_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Tests each portfolio's value at risk, and stores the days that broke it as a table of their own."""
     returns = analytics.portfolio_daily_returns(spark, folder)
-    forecasts = _stored_fact(spark, "var_forecasts", portfolio_risk.value_at_risk_forecasts(returns))
-    _stored_fact(spark, "var_exceptions", forecasts.where(portfolio_risk.is_exception()))
+    forecasts = _stored_fact(spark, folder, "var_forecasts", portfolio_risk.value_at_risk_forecasts(returns))
+    _stored_fact(spark, folder, "var_exceptions", forecasts.where(portfolio_risk.is_exception()))
     return portfolio_risk.backtest(forecasts)
 
 
 def repair_holdings(spark: SparkSession, folder: str) -> DataFrame:
     """Matches holdings to instruments, and stores those without a clear match for review."""
     matched = portfolio_risk.repair_holdings(T.holdings(spark, folder), T.instruments(spark, folder))
-    stored = _stored_fact(spark, "holdings", matched)
-    _stored_fact(spark, "holdings_for_review", stored.where(F.col("resolved_symbol").isNull()))
+    stored = _stored_fact(spark, folder, "repair_holdings", matched)
+    _stored_fact(spark, folder, "holdings_for_review", stored.where(F.col("resolved_symbol").isNull()))
     return stored
 
 
+def portfolio_risk_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk of each portfolio over repaired holdings and split-free returns; stores its unresolved lines as a table."""
+    matched = portfolio_risk.repair_holdings(T.holdings(spark, folder), T.instruments(spark, folder))
+    lines = _stored_fact(spark, folder, "risk_report_holdings", matched)
+    unresolved = lines.where(F.col("resolved_symbol").isNull()).select("holding_id", "portfolio_id", "symbol", "weight")
+    _stored_fact(spark, folder, "unresolved_holdings", unresolved)
+    held = lines.where(F.col("resolved_symbol").isNotNull()).select("portfolio_id", F.col("resolved_symbol").alias("symbol"), "weight")
+    returns = portfolio.portfolio_daily_returns(held, splits.split_free_returns(analytics.latest_bars(spark, folder)))
+    return portfolio_risk.risk_report(lines, _stored_fact(spark, folder, "risk_report_returns", returns))
+
+
+def refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Holes in the history of tracked symbols, over the bar lake and the bars that the raw log would add."""
+    fetched = curate_backfill(spark, folder).select("symbol", "date")
+    known = T.price_bars(spark, folder).select("symbol", "date").unionByName(fetched)
+    return investigation.refetch_plan(T.instruments(spark, folder), known)
+
+
 def fct_daily_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuilds the stored table of daily returns."""
-    return _stored_fact(spark, "fct_daily_returns", analytics.daily_returns(spark, folder))
+    return _stored_fact(spark, folder, "fct_daily_returns", analytics.daily_returns(spark, folder))
 
 
 def fct_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuilds the stored table of anomalies."""
-    return _stored_fact(spark, "fct_anomalies", analytics.anomalies(spark, folder))
+    return _stored_fact(spark, folder, "fct_anomalies", analytics.anomalies(spark, folder))
 
 
 def fct_sharpe_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuilds the stored table of Sharpe ratios."""
-    return _stored_fact(spark, "fct_sharpe_ratio", analytics.sharpe_ratio(spark, folder))
+    return _stored_fact(spark, folder, "fct_sharpe_ratio", analytics.sharpe_ratio(spark, folder))
