@@ -203,3 +203,18 @@ def test_the_gates_raise_with_the_count(spark, scratch):
     with pytest.raises(checks.AnomalyGateError, match="1 anomaly rows"):
         analytics.anomaly_gate_since(spark, folder, "2026-01-03")
     assert analytics.anomaly_gate_since(spark, folder, "2026-01-04").first()["passed"]
+
+
+def test_catching_up_replaces_only_days_with_bars_and_counts_what_is_new(spark, lake_root):
+    raw = _raw(spark, [("A", DT, GOOD_A), ("C", "2026-01-08", "<html>"), ("N", DT, _series({"2026-01-06": 5.0}))])
+    day = d.date.fromisoformat
+    known = [("A", "2026-01-05", 10.0, "2026-01-06"), ("A", "2026-01-02", 8.0, DT), ("B", "2026-01-02", 7.0, DT), ("C", "2026-01-02", 6.0, "2026-01-08")]
+    rows = [(s, day(date), c, c, c, c, 100, day(dt)) for s, date, c, dt in known]
+    bars = spark.createDataFrame(rows, "symbol string, date date, open double, high double, low double, close double, volume long, dt date")
+    want = {("A", 2, 1, day("2026-01-06"), 1, 1, None), ("C", 1, 0, day("2026-01-02"), 0, 0, None), ("N", 1, 1, day("2026-01-06"), 0, 0, None)}
+    for _ in range(2):
+        assert {tuple(r) for r in pipeline.catch_up_refresh(bars=bars, raw=raw, root=lake_root, fail_on_anomalies=False).collect()} == want
+        assert [r["symbol"] for r in spark.read.parquet(f"{lake_root}/quarantine").collect()] == ["C"]
+    with pytest.raises(checks.AnomalyGateError, match="1"):
+        pipeline.catch_up_refresh(raw, bars, lake_root)
+    assert spark.read.parquet(f"{lake_root}/fct_anomalies").count() == 1

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import bars, curation, investigation, portfolio, portfolio_risk, splits
+from tickwise.operators import bars, curation, investigation, portfolio, portfolio_risk, simulation, splits
 from tickwise.plans import analytics, incremental, pipeline
 from tickwise.plans import tables as T
 from tickwise.session import fresh_subdir, work_root
@@ -30,7 +30,7 @@ def table_location(spark: SparkSession, folder: str, name: str) -> str:
     """Where the jobs over ``folder`` keep the table ``name``, the same in every run.
 
     Names are those of the functions here, and ``var_exceptions``, ``holdings_for_review``, ``unresolved_holdings``, ``raw_lake``,
-    ``bar_lake``, ``backfill_lake`` and ``quarantine``.
+    ``bar_lake``, ``backfill_lake``, ``quarantine`` and ``caught_up``, which holds a lake, a quarantine and the fact tables.
     """
     return f"{work_root(spark)}/tables/{re.sub('[^A-Za-z0-9.-]+', '_', folder).strip('_')}/{name}"
 
@@ -116,6 +116,17 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return daily_refresh_for(spark, folder, default_snapshot_day(spark, folder), fail_on_anomalies=False)
 
 
+def catch_up_refresh_for(spark: SparkSession, folder: str, fail_on_anomalies: bool = True) -> DataFrame:
+    """Brings the bars and all fact tables up to date from the whole raw log."""
+    root = table_location(spark, folder, "caught_up")
+    return pipeline.catch_up_refresh(T.raw_payloads(spark, folder), T.price_bars(spark, folder), root, fail_on_anomalies)
+
+
+def catch_up_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Catches up with the raw log, reporting anomalies by symbol instead of raising."""
+    return catch_up_refresh_for(spark, folder, fail_on_anomalies=False)
+
+
 def merge_latest_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Merges every snapshot day on its own into the latest bars, the first one twice."""
     root = _run_folder(spark, "latest-bars")
@@ -168,15 +179,25 @@ def repair_holdings(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def _repaired_returns(spark: SparkSession, folder: str, lines: DataFrame) -> DataFrame:
+    """Daily returns of portfolios over their resolved ``lines``, free of splits."""
+    held = lines.where(F.col("resolved_symbol").isNotNull()).select("portfolio_id", F.col("resolved_symbol").alias("symbol"), "weight")
+    return portfolio.portfolio_daily_returns(held, splits.split_free_returns(analytics.latest_bars(spark, folder)))
+
+
 def portfolio_risk_report(spark: SparkSession, folder: str) -> DataFrame:
     """Risk of each portfolio over repaired holdings and split-free returns; stores its unresolved lines as a table."""
     matched = portfolio_risk.repair_holdings(T.holdings(spark, folder), T.instruments(spark, folder))
     lines = _stored_fact(spark, folder, "risk_report_holdings", matched)
     unresolved = lines.where(F.col("resolved_symbol").isNull()).select("holding_id", "portfolio_id", "symbol", "weight")
     _stored_fact(spark, folder, "unresolved_holdings", unresolved)
-    held = lines.where(F.col("resolved_symbol").isNotNull()).select("portfolio_id", F.col("resolved_symbol").alias("symbol"), "weight")
-    returns = portfolio.portfolio_daily_returns(held, splits.split_free_returns(analytics.latest_bars(spark, folder)))
-    return portfolio_risk.risk_report(lines, _stored_fact(spark, folder, "risk_report_returns", returns))
+    return portfolio_risk.risk_report(lines, _stored_fact(spark, folder, "risk_report_returns", _repaired_returns(spark, folder, lines)))
+
+
+def portfolio_loss_simulation(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-day value at risk of each portfolio over repaired holdings and split-free returns."""
+    matched = portfolio_risk.repair_holdings(T.holdings(spark, folder), T.instruments(spark, folder))
+    return simulation.simulated_loss(_repaired_returns(spark, folder, matched))
 
 
 def refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
