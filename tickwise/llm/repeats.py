@@ -8,6 +8,10 @@ place, so a block of neighbours is sorted as one row. Blocks alone in their grou
 repeat. The second digit is the whole text under a block: where it recurs, all windows of the
 block do. Only what is left, windows near the ends of a passage, is sorted by its own bytes.
 
+What recurs within one part of the input, about a megabyte, is known to recur before anything is
+sorted. The first one stands for the others there, so a very common passage adds one row a
+megabyte to its group, however many texts hold it.
+
 A window is compared by a hash of 64 bits.
 """
 
@@ -24,10 +28,9 @@ from tickwise.llm.shingles import SpanHashes, chunks
 
 LENGTH = 200
 GRAM = 100
-#: Up to this many texts and spans in them are looked up by broadcast; beyond, texts are shuffled.
-BROADCAST_SPANS = 400_000
 
-_BLOCK = "key long, gram long, whole long, start long, stop long"
+_BLOCK = "key long, gram long, whole long, start long, stop long, known boolean"
+_WINDOW = "key long, window long, start long, stop long, known boolean"
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -63,6 +66,27 @@ def _blocks(data: np.ndarray, edges: np.ndarray, length: int) -> tuple[np.ndarra
     return owner[first], grams[place].view(np.int64), whole.view(np.int64), begin - offset, end - offset
 
 
+def _with_first_ones(owner: np.ndarray, digits: list[np.ndarray], start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The rows with only the first of those alike in their last digit, and whether each is ``known`` to recur.
+
+    The others follow as runs of neighbouring starts. They are known to recur, so they need no
+    group: numbers take the place of their first digit, which spreads them.
+    """
+    order = np.argsort(digits[-1], kind="stable")
+    new = np.ones(len(order) + 1, bool)
+    new[1:-1] = digits[-1][order][1:] != digits[-1][order][:-1]
+    first, known = np.empty(len(order), bool), np.empty(len(order), bool)
+    first[order], known[order] = new[:-1], ~(new[:-1] & new[1:])
+
+    other, begin, end = owner[~first], start[~first], stop[~first]
+    head = np.ones(len(other) + 1, bool)
+    head[1:-1] = (other[1:] != other[:-1]) | (begin[1:] != end[:-1] + 1)
+    other, begin, end = other[head[:-1]], begin[head[:-1]], end[head[1:]]
+    spread = [np.arange(len(other)), *[np.zeros(len(other), np.int64)] * (len(digits) - 1)]
+    rest = other, *spread, begin, end, np.ones(len(other), bool)
+    return tuple(np.concatenate([a[first], b]) for a, b in zip((owner, *digits, start, stop, known), rest, strict=True))
+
+
 def _sorted_blocks(docs: DataFrame, length: int) -> DataFrame:
     """Blocks whose gram recurs: ``settled`` where all windows do, ``open`` where single ones must be looked at."""
 
@@ -70,67 +94,68 @@ def _sorted_blocks(docs: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             keys = batch.column(0).to_numpy()
             for at, data, edges in chunks(batch.column(1)):
-                owner, *rest = _blocks(data, edges, length)
-                yield pa.record_batch([pa.array(x) for x in (keys[at + owner], *rest)], names=["key", "gram", "whole", "start", "stop"])
+                owner, gram, whole, start, stop = _blocks(data, edges, length)
+                owner, *rest = _with_first_ones(owner, [gram, whole], start, stop)
+                yield pa.record_batch([pa.array(x) for x in (keys[at + owner], *rest)], names=["key", "gram", "whole", "start", "stop", "known"])
 
     group = Window.partitionBy("gram").orderBy("whole")
     before, after = F.lag("whole").over(group), F.lead("whole").over(group)
     rows = docs.select("key", "text").mapInArrow(blocks, _BLOCK).select("*", before.alias("before"), after.alias("after"))
     same = lambda c: F.coalesce(F.col(c) == F.col("whole"), F.lit(False))
     other = lambda c: F.coalesce(F.col(c) != F.col("whole"), F.lit(False))
-    settled = same("before") | same("after")
+    settled = F.col("known") | same("before") | same("after")
     # One or two of the equal blocks stand for them all when single windows are compared.
     flagged = rows.select("key", "gram", "start", "stop", settled.alias("settled"), (other("before") | other("after")).alias("open"))
     return flagged.where(F.col("settled") | F.col("open"))
 
 
-def _merged(spans: pa.Array) -> pa.Array:
-    """Ranges of starts, with those that touch or overlap made one."""
-    merged = []
-    for row in spans.to_pylist():
-        out: list[list[int]] = []
-        for start, stop in sorted((x["start"], x["stop"]) for x in row):
-            if out and start <= out[-1][1] + 1:
-                out[-1][1] = max(out[-1][1], stop)
-            else:
-                out.append([start, stop])
-        merged.append([{"start": start, "stop": stop} for start, stop in out])
-    return pa.array(merged, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())])))
+def _merged(spans: list[int]) -> list[tuple[int, int]]:
+    """First and last starts of the packed spans, with those that touch or overlap made one."""
+    out: list[tuple[int, int]] = []
+    for start, more in sorted(divmod(x, 1 << 32) for x in spans):
+        if out and start <= out[-1][1] + 1:
+            out[-1] = out[-1][0], max(out[-1][1], start + more)
+        else:
+            out.append((start, start + more))
+    return out
 
 
 def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """Texts with their spans, by broadcast where few texts have any. Copies of a text share their spans."""
-    merge = F.arrow_udf(_merged, "array<struct<start: long, stop: long>>")
-    spans = spans.groupBy("key").agg(F.collect_set("span").alias("spans")).select("key", merge("spans").alias("spans")).checkpoint()
-    size = spans.agg(F.sum(F.size("spans") + 1)).first()[0] or 0
-    return docs.join(F.broadcast(spans) if size <= BROADCAST_SPANS else spans, "key", how)
+    """Texts with their spans (key, start, stop). Copies of a text share their spans.
+
+    A span is packed into one number, as a text has less than 2 ** 31 bytes. Spans grow with the
+    texts, so they are never broadcast.
+    """
+    packed = spans.select("key", (F.shiftleft("start", 32) + F.col("stop") - F.col("start")).alias("span"))
+    return docs.join(packed.groupBy("key").agg(F.collect_set("span").alias("spans")).hint("merge"), "key", how)
 
 
 def _repeated_windows(docs: DataFrame, blocks: DataFrame, length: int) -> DataFrame:
-    """Windows of the blocks that recur among them: key and start."""
+    """Windows of the blocks that recur among them: key, first and last start."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            new = [k for k, key in enumerate(batch.column(0).to_pylist()) if key not in seen and not seen.add(key)]
+            new = [k for k, key in enumerate(batch.column("key").to_pylist()) if key not in seen and not seen.add(key)]
             if not new:  # copies of texts that this task has dealt with
                 continue
             batch = batch.take(pa.array(new))
-            keys, spans = batch.column(0).to_pylist(), batch.column(2).to_pylist()
-            for at, data, edges in chunks(batch.column(1)):
+            keys, spans = batch.column("key").to_pylist(), batch.column("spans").to_pylist()
+            for at, data, edges in chunks(batch.column("text")):
                 hashes = SpanHashes(data)
-                found = [(keys[at + d], begin + x["start"], begin + x["stop"] + 1, begin) for d, begin in enumerate(edges[:-1].tolist()) for x in spans[at + d]]
+                found = [(keys[at + d], begin + x, begin + y + 1, begin) for d, begin in enumerate(edges[:-1].tolist()) for x, y in _merged(spans[at + d])]
                 key, first, stop, begin = (np.array(x, np.int64) for x in zip(*found, strict=True))
                 sizes = stop - first
                 places = np.arange(sizes.sum()) + np.repeat(first - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes)
-                columns = np.repeat(key, sizes), hashes.of(places, places + length).view(np.int64), places - np.repeat(begin, sizes)
-                yield pa.record_batch([pa.array(x) for x in columns], names=["key", "window", "start"])
+                starts = places - np.repeat(begin, sizes)
+                columns = _with_first_ones(np.repeat(key, sizes), [hashes.of(places, places + length).view(np.int64)], starts, starts)
+                yield pa.record_batch([pa.array(x) for x in columns], names=["key", "window", "start", "stop", "known"])
 
-    texts = _with_spans(docs, blocks.select("key", F.struct("start", "stop").alias("span")), "inner")
-    rows = texts.select("key", "text", "spans").mapInArrow(windows, "key long, window long, start long")
+    # All columns of the texts stay, so that this join and the last one read the same shuffled texts.
+    rows = _with_spans(docs, blocks, "inner").mapInArrow(windows, _WINDOW)
     group = Window.partitionBy("window").orderBy("key")
-    twin = F.coalesce(F.lag("start").over(group), F.lead("start").over(group)).isNotNull()
-    return rows.select("key", "start", twin.alias("twin")).where("twin").select("key", "start")
+    twin = F.col("known") | F.coalesce(F.lag("start").over(group), F.lead("start").over(group)).isNotNull()
+    return rows.select("key", "start", "stop", twin.alias("twin")).where("twin").drop("twin")
 
 
 def _cut(length: int) -> F.Column:
@@ -143,8 +168,9 @@ def _cut(length: int) -> F.Column:
                 rows.append((text, len(text), 0, 0))
                 continue
             change = np.zeros(len(text) + 1, np.int64)
-            np.add.at(change, [x["start"] for x in found], 1)
-            np.add.at(change, [x["stop"] + length for x in found], -1)
+            start, more = np.divmod(np.array(found, np.int64), 1 << 32)
+            np.add.at(change, start, 1)
+            np.add.at(change, start + more + length, -1)
             gone = np.cumsum(change[:-1]) > 0
             n_spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
             rows.append((np.frombuffer(text, np.uint8)[~gone].tobytes(), len(text), int(gone.sum()), n_spans))
@@ -164,7 +190,5 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
     blocks = _sorted_blocks(docs, length).checkpoint()
-    settled = blocks.where("settled").select("key", F.struct("start", "stop").alias("span"))
-    windows = _repeated_windows(docs, blocks.where("open"), length)
-    spans = settled.unionByName(windows.select("key", F.struct("start", F.col("start").alias("stop")).alias("span")))
+    spans = blocks.where("settled").select("key", "start", "stop").unionByName(_repeated_windows(docs, blocks.where("open"), length))
     return _with_spans(docs, spans, "left").select("doc_id", _cut(length).alias("cut"))
