@@ -26,9 +26,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that many of them repeat."""
-    stripped = lines.strip_repeated_lines(docs)
+    whole = F.struct(*(c for c in docs.columns if c != "text")).alias("row")  # so that no name can clash
+    stripped = lines.strip_repeated_lines(docs.select("doc_id", "text", whole))
     changed = {"text": F.col("stripped.text"), "n_chars": F.length("stripped.text").cast("long")}
-    return stripped.select(*(changed.get(c, F.col(c)).alias(c) for c in docs.columns))
+    return stripped.select(*(changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
