@@ -149,4 +149,4 @@ def strip_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: i
     rest = [c for c in docs.columns if c != "text"]
     side = dropped.select(F.struct("doc_id").alias("__of"), F.col("keys").alias("__keys"))
     joined = docs.join(side, docs["doc_id"].cast("long").eqNullSafe(side["__of.doc_id"]), "left")
-    return joined.select(*(docs[c] for c in rest), _strip(min_chars, docs["text"], F.col("__keys")).alias("stripped"))
+    return joined.select(*(docs[c] for c in rest), _strip(min_chars, docs["text"], side["__keys"]).alias("stripped"))

@@ -171,4 +171,4 @@ def mix(docs: DataFrame, labelled: DataFrame, shares: dict[str, float]) -> DataF
     steps = solve(members, list(shares.values()))
     rows = docs.select(F.struct(*docs.columns).alias("row"), member("text").alias("m"))
     rated = rows.select("row", copies(rate(F.col("m.posterior"), steps), F.col("row.doc_id")).cast("int").alias("n"))
-    return rated.select(F.explode(F.array_repeat("row", F.col("n"))).alias("row")).select("row.*")
+    return rated.where("n > 0").select("row", F.explode(F.sequence(F.lit(1), "n"))).select("row.*")
