@@ -7,6 +7,8 @@ import os
 import random
 import uuid
 
+from pyspark.sql import functions as F
+
 from tests.frames import difference
 from tickwise.operators import maintained, returns
 from tickwise.plans import analytics, incremental, jobs
@@ -103,6 +105,26 @@ def test_facts_in_any_order_with_short_tails(spark, scratch, monkeypatch):
     _same(incremental.maintained_anomalies(spark, location), returns.anomalies(everything))
 
 
+def test_waiting_days_give_the_tables_after_each_of_them(spark, scratch, monkeypatch):
+    monkeypatch.setattr(maintained, "TAIL_BARS", 25)
+    rng, location, start = random.Random(5), os.path.join(scratch, f"facts-{uuid.uuid4().hex[:8]}"), d.date(2026, 1, 1)
+    rows = [(s, start + d.timedelta(days=k), 1.0, 1.0, 1.0, rng.choice([None, 100.0, 100.0, 100.0, 109.0]), rng.choice([100, 100, 900]), start + d.timedelta(days=dt))
+            for dt in range(40, 52, 2) for s in "ABC" if (s, dt) != ("B", 44) for k in range(0 if dt == 48 else dt - 30, dt) if s == "A" or k % 3]
+    bars = spark.createDataFrame(rows + rows[-5:], BARS).coalesce(1)
+    day = F.col("dt") < F.lit(start + d.timedelta(days=45))
+    versions = incremental.replay_bar_facts(spark, location, bars.where(day)) | incremental.replay_bar_facts(spark, location, bars.where(~day))
+    assert sorted(versions.values()) == list(range(6))
+    for dt, version in versions.items():
+        received = bars.where(F.col("dt") <= F.lit(dt).cast("date"))
+        _same(incremental.maintained_returns(spark, location, version), returns.daily_returns(received))
+        _same(incremental.maintained_anomalies(spark, location, version), returns.anomalies(received))
+    assert incremental.count_anomalies(spark, location) == returns.anomalies(bars).count()
+    assert incremental.refresh_bar_facts(spark, location, bars.where("dt = '2026-02-20'")).where("measured").isEmpty()
+    incremental.replay_bar_facts(spark, location, bars)  # days that come again change nothing
+    assert incremental.read_bar_facts(spark, location).where("version > 6 and measured").isEmpty()
+    _same(incremental.maintained_returns(spark, location), returns.daily_returns(bars))
+
+
 def test_a_stream_stores_the_anomaly_that_a_restated_bar_removes(spark, scratch):
     root, alerts = os.path.join(scratch, f"corrections-{uuid.uuid4().hex[:8]}"), []
     for n, close in enumerate([20.0, 10.0]):
