@@ -7,6 +7,8 @@ which keeps the join to the returns table at one row per matching symbol.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,42 +65,58 @@ def portfolio_value_at_risk(portfolio_returns: DataFrame, tail: float = 0.05) ->
     )
 
 
-def portfolio_pair_correlations(holdings: DataFrame, returns: DataFrame) -> DataFrame:
+def _correlations(key: tuple, members: pa.Table) -> pa.Table:
+    """Correlations of the pairs that two blocks of a portfolio's symbols make, over the dates common to both."""
+    portfolio, left, right = (k.as_py() for k in key)
+    members = members.sort_by("symbol")
+    symbols, block = np.array(members["symbol"].to_pylist(), object), members["block"].to_numpy()
+    dates, values = ([np.asarray(row.values) for row in members[c]] for c in ("dates", "returns"))
+    days = np.unique(np.concatenate(dates))
+    returns, present = np.zeros((len(symbols), len(days))), np.zeros((len(symbols), len(days)), bool)
+    for i, (at, row) in enumerate(zip(dates, values)):
+        returns[i, np.searchsorted(days, at)], present[i, np.searchsorted(days, at)] = row, True
+
+    found = {name: [] for name in ("symbol_a", "symbol_b", "n_common", "correlation", "unknown")}
+    for i in range(len(symbols) - 1 if len(days) else 0):
+        others = i + 1 + np.flatnonzero((block[i + 1 :] != block[i]) | (left == right))
+        common = present[i] & present[others]
+        n, first = common.sum(1), common.argmax(1)
+        # Taken from the first common return, so that a constant series has a variance of exactly 0.
+        a, b = (np.where(common, x - start[:, None], 0.0) for x, start in ((returns[i], returns[i, first]), (returns[others], returns[others, first])))
+        a, b = (np.where(common, x - (x.sum(1) / np.maximum(n, 1))[:, None], 0.0) for x in (a, b))
+        spread = np.sqrt((a * a).sum(1)) * np.sqrt((b * b).sum(1))
+        unknown = (n < 2) | (spread == 0)
+        row = (np.repeat(symbols[i], len(others)), symbols[others], n, (a * b).sum(1) / np.where(unknown, 1.0, spread), unknown)
+        for column, part in zip(found.values(), row):
+            column.append(part)
+    if not len(days):
+        i, j = np.triu_indices(len(symbols), 1)
+        i, j = (x[(block[i] != block[j]) | (left == right)] for x in (i, j))
+        found = {"symbol_a": [symbols[i]], "symbol_b": [symbols[j]], "n_common": [np.zeros(len(i), int)], "correlation": [np.zeros(len(i))], "unknown": [np.ones(len(i), bool)]}
+    joined = {name: np.concatenate(parts) if parts else np.empty(0) for name, parts in found.items()}
+    return pa.table({
+        "portfolio_id": pa.array([portfolio] * len(joined["n_common"]), pa.int64()),
+        "symbol_a": pa.array(joined["symbol_a"].tolist(), pa.string()),
+        "symbol_b": pa.array(joined["symbol_b"].tolist(), pa.string()),
+        "n_common": pa.array(joined["n_common"].astype("i8")),
+        "correlation": pa.array(joined["correlation"].astype("f8"), mask=joined["unknown"].astype(bool)),
+    })
+
+
+def portfolio_pair_correlations(holdings: DataFrame, returns: DataFrame, block_symbols: int = 256) -> DataFrame:
     """Pearson correlation of daily returns for every pair of holdings in a portfolio.
 
-    The pair list is the output itself.  A pair's correlation does not depend
-    on the portfolio, so each distinct symbol pair is computed once over the
-    dates both symbols have a return, then attached to every portfolio that
-    holds it.  Zero variance or fewer than two common dates give NULL.
+    A symbol's returns travel as one row, so what is shuffled grows with the holdings and not with
+    pairs times dates. The symbols of a large portfolio are split into blocks of about
+    ``block_symbols``, and each two blocks are compared in a task. Zero variance or fewer than two
+    common dates give NULL.
     """
-    known = returns.select("symbol").distinct()
-    held = holdings.select("portfolio_id", "symbol").distinct().join(known, "symbol", "left_semi")
-    a = held.select("portfolio_id", F.col("symbol").alias("symbol_a"))
-    b = held.select("portfolio_id", F.col("symbol").alias("symbol_b"))
-    pairs = a.join(b, "portfolio_id").where(F.col("symbol_a") < F.col("symbol_b"))
-
-    distinct_pairs = pairs.select("symbol_a", "symbol_b").distinct()
-    priced = returns.where(F.col("daily_return").isNotNull())
-    ra = priced.select(F.col("symbol").alias("symbol_a"), "trade_date", F.col("daily_return").alias("ra"))
-    rb = priced.select(F.col("symbol").alias("symbol_b"), "trade_date", F.col("daily_return").alias("rb"))
-    aligned = distinct_pairs.join(ra, "symbol_a").join(rb, ["symbol_b", "trade_date"])
-    stats = aligned.groupBy("symbol_a", "symbol_b").agg(
-        F.count(F.lit(1)).alias("n_common"),
-        F.covar_samp("ra", "rb").alias("cov"),
-        F.var_samp("ra").alias("var_a"),
-        F.var_samp("rb").alias("var_b"),
-    )
-    corr = F.try_divide(F.col("cov"), F.sqrt(F.col("var_a") * F.col("var_b")))
-    per_pair = stats.select(
-        "symbol_a",
-        "symbol_b",
-        "n_common",
-        F.when(F.col("n_common") >= 2, corr).alias("correlation"),
-    )
-    return pairs.join(per_pair, ["symbol_a", "symbol_b"], "left").select(
-        "portfolio_id",
-        "symbol_a",
-        "symbol_b",
-        F.coalesce(F.col("n_common"), F.lit(0)).cast("bigint").alias("n_common"),
-        "correlation",
-    )
+    priced = F.when(F.col("daily_return").isNotNull(), F.struct(F.unix_date("trade_date").alias("date"), "daily_return"))
+    series = returns.groupBy("symbol").agg(F.collect_list(priced).alias("r")).select("symbol", F.col("r.date").alias("dates"), F.col("r.daily_return").alias("returns"))
+    held = holdings.select("portfolio_id", "symbol").distinct()
+    n_blocks = held.groupBy("portfolio_id").agg(F.ceil(F.count(F.lit(1)) / block_symbols).cast("int").alias("n_blocks"))
+    placed = held.join(n_blocks, "portfolio_id").withColumn("block", F.pmod(F.xxhash64("symbol"), "n_blocks").cast("int"))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    pairs = met.select("portfolio_id", "symbol", "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
+    schema = "portfolio_id long, symbol_a string, symbol_b string, n_common long, correlation double"
+    return pairs.join(series, "symbol").groupBy("portfolio_id", "left", "right").applyInArrow(_correlations, schema)
