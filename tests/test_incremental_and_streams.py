@@ -148,6 +148,13 @@ def test_streams_equal_batch_results(spark, sf001):
     _same(runs.stream_curate_raw(spark, sf001), jobs.curate_backfill(spark, sf001))
 
 
+def test_landed_files_grow_in_number_with_the_input(spark, scratch):
+    folder = os.path.join(scratch, f"landed-{uuid.uuid4().hex[:8]}")
+    bars = _bars(spark, [("A", i, float(i)) for i in range(1, 31)], 1).repartition(3)
+    assert S.land_files(bars, folder, 2, salt="a") == 6
+    assert spark.read.parquet(folder).count() == 30
+
+
 def test_restarted_stream_skips_committed_files(spark, scratch, sf001):
     root = os.path.join(scratch, f"restart-{uuid.uuid4().hex[:8]}")
     bars = analytics.latest_bars(spark, sf001)

@@ -18,9 +18,9 @@ from tickwise.session import fresh_subdir, work_root
 from tickwise.sources import lake
 from tickwise.streaming import jobs as S
 
-# Files per arrival wave, and files taken per micro-batch.
+# Files per arrival wave for each partition of the input, and micro-batches that take them.
 FILES_PER_WAVE = 4
-FILES_PER_BATCH = 2
+BATCHES_PER_WAVE = 2
 
 
 def _waves(rows: DataFrame) -> list[DataFrame]:
@@ -29,12 +29,12 @@ def _waves(rows: DataFrame) -> list[DataFrame]:
 
 
 def _run_in_waves(spark: SparkSession, rows: DataFrame, job: str, start) -> str:
-    """Lands ``rows`` in two waves, running ``start(source, root, checkpoint)`` after each."""
+    """Lands ``rows`` in two waves, running ``start(source, root, checkpoint, files_per_batch)`` after each."""
     root = fresh_subdir(work_root(spark), job)
     source, checkpoint = f"{root}/incoming", f"{root}/progress"
     for i, wave in enumerate(_waves(rows)):
-        S.land_files(wave, source, FILES_PER_WAVE, salt=f"{job}-{i}")
-        start(source, root, checkpoint)
+        landed = S.land_files(wave, source, FILES_PER_WAVE, salt=f"{job}-{i}")
+        start(source, root, checkpoint, -(-landed // BATCHES_PER_WAVE))
     return root
 
 
@@ -43,7 +43,7 @@ def stream_latest_bars(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         T.price_bars(spark, folder),
         "stream-latest-bars",
-        lambda src, root, cp: S.stream_latest_bars(spark, src, f"{root}/table", cp, FILES_PER_BATCH),
+        lambda src, root, cp, n: S.stream_latest_bars(spark, src, f"{root}/table", cp, n),
     )
     return incremental.read_latest_bars(spark, f"{root}/table")
 
@@ -53,7 +53,7 @@ def _bar_facts_root(spark: SparkSession, folder: str, job: str) -> str:
         spark,
         T.price_bars(spark, folder),
         job,
-        lambda src, root, cp: S.stream_bar_facts(spark, src, f"{root}/table", cp, FILES_PER_BATCH),
+        lambda src, root, cp, n: S.stream_bar_facts(spark, src, f"{root}/table", cp, n),
     )
 
 
@@ -73,7 +73,7 @@ def stream_payload_status_counts(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         T.raw_payloads(spark, folder),
         "stream-status-counts",
-        lambda src, root, cp: S.stream_responses(spark, src, f"{root}/responses", cp, FILES_PER_BATCH),
+        lambda src, root, cp, n: S.stream_responses(spark, src, f"{root}/responses", cp, n),
     )
     return S.status_counts_of(S.read_responses(spark, f"{root}/responses"))
 
@@ -83,6 +83,6 @@ def stream_curate_raw(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         T.raw_payloads(spark, folder),
         "stream-curate-raw",
-        lambda src, root, cp: S.stream_curate_raw(spark, src, root, cp, FILES_PER_BATCH),
+        lambda src, root, cp, n: S.stream_curate_raw(spark, src, root, cp, n),
     )
     return lake.scan_curated_csv(spark, lake.curated_root(root))
