@@ -75,6 +75,20 @@ def test_remembered_words_give_the_tokenizers_ids():
     assert [memo.encode(pa.array([t]))[0].tolist() for t in texts[:500]] == want[:500]
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer's file")
+def test_few_new_words_are_tokenised_at_once():
+    memo, sizes = packing.WordMemo(TOKENIZER), []
+
+    class Counting:
+        def encode_batch_fast(self, words, **options):
+            sizes.append(len(words))
+            return Tokenizer.from_file(TOKENIZER).encode_batch_fast(words, **options)
+
+    memo._tokenizer = Counting()
+    memo.encode(pa.array([" ".join(f"w{k}" for k in range(5000))]))
+    assert sum(sizes) == 5000 and max(sizes) <= 2000
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer's file")
 def test_packed_pieces_restore_every_document(spark):
     rows = [(k, " ".join(words(k, 37 * k % 900)) + "! It's <|endoftext|> DÉJÀ vu, J̌...") for k in range(40)]

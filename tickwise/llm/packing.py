@@ -12,6 +12,7 @@ Only the last of them is short; it's cut at powers of two, which need no padding
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from itertools import chain
 
@@ -28,8 +29,10 @@ END_ID = 1
 MAX_OPEN = 4096
 #: Words whose ids a Python worker remembers unless told otherwise; when full, it starts anew.
 MEMO_WORDS = 1_000_000
-#: Bytes of text that are tokenised at once.
-CHUNK_BYTES = 4 << 20
+#: Bytes of text that are tokenised at once, few beside what a worker holds anyway.
+CHUNK_BYTES = 1 << 20
+#: New words that the tokenizer gets at once, as its results are large.
+LEARN_WORDS = 2_000
 #: A word and the marks behind it, which the tokenizer always parts.
 _MARKS = r"(\pL)([^\s\pL\pN]+)(\s|\z)"
 
@@ -55,8 +58,8 @@ class WordMemo:
 
     def _learn(self, words: list[str]) -> None:
         pool, starts = [self._pool], [self._starts]
-        for at in range(0, len(words), 20_000):  # the tokenizer's results are large
-            ids = [e.ids for e in self._tokenizer.encode_batch_fast(words[at : at + 20_000], add_special_tokens=False)]
+        for at in range(0, len(words), LEARN_WORDS):
+            ids = [e.ids for e in self._tokenizer.encode_batch_fast(words[at : at + LEARN_WORDS], add_special_tokens=False)]
             starts.append(starts[-1][-1] + np.cumsum([len(x) for x in ids], dtype=np.int64))
             pool.append(np.array(list(chain.from_iterable(ids)), np.uint32))
         self._slots.update(zip(words, range(len(self._slots), len(self._slots) + len(words)), strict=True))
@@ -224,7 +227,11 @@ _MEMOS: dict[tuple[str, int], WordMemo] = {}
 
 
 def _memo(path: str, limit: int) -> WordMemo:
-    """The worker's memo for a tokenizer; tasks that share a worker share it."""
+    """The worker's memo for a tokenizer; tasks that share a worker share it.
+
+    Tasks keep all cores busy already, and each thread of the tokenizer would hold memory of its own.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     if (path, limit) not in _MEMOS:
         _MEMOS.clear()
         _MEMOS[path, limit] = WordMemo(path, limit)
