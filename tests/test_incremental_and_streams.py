@@ -155,6 +155,21 @@ def test_landed_files_grow_in_number_with_the_input(spark, scratch):
     assert spark.read.parquet(folder).count() == 30
 
 
+def test_a_symbol_gets_one_bar_a_date_however_many_snapshots_arrive(spark, monkeypatch):
+    merge_symbol = maintained._merge_symbol
+
+    def counted(stored, arriving, *rest):
+        assert len(arriving) == 30
+        return merge_symbol(stored, arriving, *rest)
+
+    monkeypatch.setattr(maintained, "_merge_symbol", counted)
+    bars = _bars(spark, [("A", i, 10.0) for i in range(1, 31)], 1)
+    for dt in range(2, 6):
+        bars = bars.unionByName(_bars(spark, [("A", i, 10.0 + dt) for i in range(1, 31)], dt))
+    merged = maintained.merged(spark.createDataFrame([], maintained.STATE_SCHEMA), bars, 0)
+    assert merged.first()["tail_close"] == [15.0] * 30
+
+
 def test_restarted_stream_skips_committed_files(spark, scratch, sf001):
     root = os.path.join(scratch, f"restart-{uuid.uuid4().hex[:8]}")
     bars = analytics.latest_bars(spark, sf001)
