@@ -163,6 +163,14 @@ def test_landed_files_are_even(spark, scratch):
     assert len(sizes) == 16 and max(sizes) < 650
 
 
+def test_status_stream_keeps_no_bars(spark, scratch, sf001):
+    root = os.path.join(scratch, f"statuses-{uuid.uuid4().hex[:8]}")
+    S.land_files(spark.read.parquet(f"{sf001}/raw_payloads.parquet"), f"{root}/in", 1, salt="a")
+    S.stream_responses(spark, f"{root}/in", f"{root}/table", f"{root}/progress")
+    assert "bars" not in spark.read.parquet(f"{root}/table").columns
+    _same(S.status_counts_of(S.read_responses(spark, f"{root}/table")), analytics.payload_status_counts(spark, sf001))
+
+
 def test_a_symbol_gets_one_bar_a_date_however_many_snapshots_arrive(spark, monkeypatch):
     merge_symbol = maintained._merge_symbol
 

@@ -50,10 +50,14 @@ def classify(responses: DataFrame) -> DataFrame:
     return with_defects.withColumns(sizes)
 
 
+def judged_responses(raw: DataFrame) -> DataFrame:
+    """The chosen response of each (symbol, dt) with its status, bar count and bad-bar count."""
+    return choose_responses(classify(raw).select("symbol", "dt", "fetch_id", "fetched_at", "status", "n_bars", "n_bad_bars"))
+
+
 def payload_status(raw: DataFrame) -> DataFrame:
     """Status, bar count and bad-bar count of each (symbol, dt)'s chosen response."""
-    found = classify(raw).select("symbol", "dt", "fetch_id", "fetched_at", "status", "n_bars", "n_bad_bars")
-    return choose_responses(found).drop("fetched_at")
+    return judged_responses(raw).drop("fetched_at")
 
 
 def payload_status_counts(statuses: DataFrame) -> DataFrame:
