@@ -8,7 +8,8 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from tickwise.operators import portfolio, portfolio_risk, splits
+from tickwise.operators import bars as B
+from tickwise.operators import investigation, portfolio, portfolio_risk, splits
 
 
 def day(k: int) -> dt.date:
@@ -75,3 +76,20 @@ def test_holdings_match_up_to_case_and_spaces(spark):
     assert found == {
         1: ("exact", "AB"), 2: ("repaired", "AB"), 3: ("ambiguous", None), 4: ("unknown", None), 5: ("unknown", None), 6: ("exact", "Xy"),
     }
+
+
+def test_latest_bars_tell_where_snapshots_differ(spark):
+    values = [1.0, 2.0, None]
+    rows = [("AB", day(i * 9 + j * 3 + k), 1.0, values[i], 1.0, values[j], k or None, day(40 + n)) for i in range(3) for j in range(3) for k in range(3) for n in range(2)]
+    rows += [("AB", day(k), 1.0, 2.0 if k % 2 else None, 1.0, 1.0, k % 3 or None, day(50)) for k in range(27)]
+    bars = spark.createDataFrame(rows + rows[:9], "symbol string, date date, open double, high double, low double, close double, volume long, dt date")
+    marked = B.latest_bars_with_restatements(bars)
+    assert {r["date"] for r in marked.where("restated").collect()} == {r["trade_date"] for r in B.snapshot_restatements(bars).collect()}
+    assert sorted(map(str, marked.drop("restated").select(*bars.columns).collect())) == sorted(map(str, B.latest_bars(bars).collect()))
+
+
+def test_investigation_groups_the_snapshots_twice(spark):
+    bars = spark.createDataFrame([("AB", day(0), 1.0, 1.0, 1.0, 1.0, 1, day(9))], "symbol string, date date, open double, high double, low double, close double, volume long, dt date")
+    instruments = spark.createDataFrame([("AB", "made-up name")], "symbol string, name string")
+    plan = investigation.anomaly_investigation(bars, instruments)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") + plan.count("LocalRelation") == 3  # once for the anomalies, once for the market and once for the names

@@ -57,6 +57,19 @@ def snapshot_restatements(bars: DataFrame) -> DataFrame:
     )
 
 
+def latest_bars_with_restatements(bars: DataFrame) -> DataFrame:
+    """The latest bars, with ``restated`` where :func:`snapshot_restatements` has a row, in one aggregation.
+
+    Snapshots differ in a value if its least and greatest do, or if only some of them lack it.
+    """
+    lacking = sum((F.col(c).isNull().cast("int") * 2**i for i, c in enumerate(_VALUE_COLUMNS)), F.lit(0))
+    differs = F.min(lacking) != F.max(lacking)
+    for c in _VALUE_COLUMNS:
+        differs = differs | F.coalesce(F.min(c) != F.max(c), F.lit(False))
+    latest = [F.max_by(c, "dt").alias(c) for c in _VALUE_COLUMNS]
+    return bars.groupBy("symbol", "date").agg(*latest, F.max("dt").alias("dt"), differs.alias("restated"))
+
+
 def bar_versions(bars: DataFrame) -> DataFrame:
     """One row per stated version of a bar, with the snapshot days from and until which it held.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators import returns, splits
-from tickwise.operators.bars import latest_bars, snapshot_restatements
+from tickwise.operators.bars import latest_bars_with_restatements
 
 #: Trading days that a compact request brings.
 COMPACT_DAYS = 100
@@ -17,23 +17,21 @@ def anomaly_investigation(bars: DataFrame, instruments: DataFrame) -> DataFrame:
 
     ``market_return`` is the median return of all symbols on the day, ``gap_days`` the calendar days since the
     symbol's last bar, and ``next_return`` the return of its next one. ``restated`` tells whether the vendor
-    changed this bar or the one before. ``split_ratio`` is given where a split explains the move.
+    changed this bar or the one before. ``split_ratio`` is given where a split explains the move. All but the
+    market's return comes from one pass over each symbol's bars, so that they are shuffled once.
     """
-    latest = latest_bars(bars)
-    restated = snapshot_restatements(bars).select("symbol", F.col("trade_date").alias("date"), F.lit(True).alias("stated_anew"))
     by_date = Window.partitionBy("symbol").orderBy("date")
-    around = latest.join(restated, ["symbol", "date"], "left").select(
-        "symbol",
-        F.col("date").alias("trade_date"),
+    around = F.struct(
         F.datediff("date", F.lag("date").over(by_date)).alias("gap_days"),
-        F.coalesce(F.greatest("stated_anew", F.lag("stated_anew").over(by_date)), F.lit(False)).alias("restated"),
+        F.greatest("restated", F.lag("restated").over(by_date)).alias("restated"),
         returns.daily_return(F.lead("close").over(by_date), F.col("close")).alias("next_return"),
+        F.col("split.ratio").alias("split_ratio"),
     )
-    daily = returns.returns_from_features(returns.bar_features(latest))
+    features = splits.with_splits(latest_bars_with_restatements(bars)).withColumn("around", around)
+    found = returns.flag_anomalies(returns.returns_from_features(features, "around"), others=["around"]).select("*", "around.*")
+    daily = returns.daily_returns(bars)
     market = daily.groupBy("trade_date").agg(F.median("daily_return").alias("market_return"))
-    found = returns.flag_anomalies(daily).select("symbol", "trade_date", "daily_return", "flag_big_move", "flag_vol_spike")
-    split = splits.split_candidates(latest).select("symbol", "trade_date", "split_ratio")
-    joined = found.join(around, ["symbol", "trade_date"]).join(split, ["symbol", "trade_date"], "left").join(market, "trade_date", "left")
+    joined = found.join(market, "trade_date", "left")
     named = joined.join(instruments.select("symbol", "name"), "symbol", "left")
     return named.select(
         "symbol", "trade_date", "name", "daily_return", "flag_big_move", "flag_vol_spike", "market_return", "gap_days", "restated", "split_ratio", "next_return"

@@ -10,6 +10,8 @@ the lake.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,8 +43,8 @@ def bar_features(latest: DataFrame, baseline_bars: int = VOLUME_BASELINE_BARS) -
     )
 
 
-def returns_from_features(features: DataFrame) -> DataFrame:
-    """Rows with a previous close: return, volume and volume baseline per bar."""
+def returns_from_features(features: DataFrame, *others: str) -> DataFrame:
+    """Rows with a previous close: return, volume and volume baseline per bar, and the ``others`` among its columns."""
     kept = features.where(F.col("prev_close").isNotNull())
     return kept.select(
         "symbol",
@@ -51,6 +53,7 @@ def returns_from_features(features: DataFrame) -> DataFrame:
         daily_return(F.col("close"), F.col("prev_close")).alias("daily_return"),
         "volume",
         "avg_volume_20",
+        *others,
     )
 
 
@@ -71,6 +74,7 @@ def with_flags(
     rows: DataFrame,
     move_threshold: float = BIG_MOVE_THRESHOLD,
     spike_threshold: float = VOLUME_SPIKE_THRESHOLD,
+    others: Sequence[str] = (),
 ) -> DataFrame:
     """Adds the volume multiple and the flags of a big move and a volume spike to feature rows.
 
@@ -84,6 +88,7 @@ def with_flags(
         "volume",
         "daily_return",
         volume_multiple(F.col("volume"), F.col("avg_volume_20")).alias("volume_multiple"),
+        *others,
     ).select(
         "*",
         flag_big_move(F.col("daily_return"), move_threshold).alias("flag_big_move"),
@@ -99,9 +104,10 @@ def flag_anomalies(
     rows: DataFrame,
     move_threshold: float = BIG_MOVE_THRESHOLD,
     spike_threshold: float = VOLUME_SPIKE_THRESHOLD,
+    others: Sequence[str] = (),
 ) -> DataFrame:
-    """Keeps the feature rows with a big move or a volume spike, with their flags."""
-    return with_flags(rows, move_threshold, spike_threshold).where(is_anomaly()).select(*ANOMALY_COLUMNS)
+    """Keeps the feature rows with a big move or a volume spike, with their flags and the ``others`` among their columns."""
+    return with_flags(rows, move_threshold, spike_threshold, others).where(is_anomaly()).select(*ANOMALY_COLUMNS, *others)
 
 
 def anomalies_from_latest(

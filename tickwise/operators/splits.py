@@ -24,7 +24,7 @@ RATIOS = (1 / 10, 1 / 5, 1 / 4, 1 / 3, 1 / 2, 2.0, 3.0, 4.0, 5.0, 10.0)
 TOLERANCE = 0.05
 
 
-def _with_splits(latest: DataFrame, ratios: tuple[float, ...], tolerance: float) -> DataFrame:
+def with_splits(latest: DataFrame, ratios: tuple[float, ...] = RATIOS, tolerance: float = TOLERANCE) -> DataFrame:
     """Bar features with ``split`` (distance, ratio, rest), NULL where a bar doesn't look like one."""
     change = F.try_divide("close", "prev_close")
     rests = ((F.lit(float(r)), change / F.lit(float(r)) - 1) for r in ratios)
@@ -41,7 +41,7 @@ def split_candidates(latest: DataFrame, ratios: tuple[float, ...] = RATIOS, tole
     ``adjusted_return`` is what is left of the move then. The ratio that leaves least wins, the
     smaller one on a tie.
     """
-    return _with_splits(latest, ratios, tolerance).where(F.col("split").isNotNull()).select(
+    return with_splits(latest, ratios, tolerance).where(F.col("split").isNotNull()).select(
         "symbol",
         F.col("date").alias("trade_date"),
         "prev_close",
@@ -54,7 +54,7 @@ def split_candidates(latest: DataFrame, ratios: tuple[float, ...] = RATIOS, tole
 
 def split_free_returns(latest: DataFrame) -> DataFrame:
     """Daily returns in which a likely split counts only with what is left of the move without it."""
-    bars = _with_splits(latest, RATIOS, TOLERANCE).where(F.col("prev_close").isNotNull())
+    bars = with_splits(latest).where(F.col("prev_close").isNotNull())
     change = F.when(F.col("split").isNotNull(), F.col("split.rest")).otherwise(daily_return(F.col("close"), F.col("prev_close")))
     return bars.select("symbol", F.col("date").alias("trade_date"), change.alias("daily_return"))
 
@@ -65,7 +65,7 @@ def split_adjusted_bars(latest: DataFrame, ratios: tuple[float, ...] = RATIOS, t
     The product runs from the newest bar back, so it's one pass over each symbol.
     """
     later = Window.partitionBy("symbol").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    rows = _with_splits(latest, ratios, tolerance)
+    rows = with_splits(latest, ratios, tolerance)
     rows = rows.withColumn("factor", F.coalesce(F.product(F.col("split.ratio")).over(later), F.lit(1.0)))
     prices = ((F.col(c) * F.col("factor")).alias(c) for c in ("open", "high", "low", "close"))
     return rows.select("symbol", "date", *prices, (F.col("volume") / F.col("factor")).alias("volume"), "factor")
