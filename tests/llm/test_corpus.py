@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,18 @@ def words(seed: int, n: int) -> list[str]:
     return [f"w{x}" for x in np.random.default_rng(seed).integers(0, 5000, n)]
 
 
+def test_recurring_values_are_counted_in_little_memory():
+    parts = [np.random.default_rng(k).integers(0, 3_000_000, 500_000, dtype=np.uint64) for k in range(4)]
+    want, counts = np.unique(np.concatenate(parts), return_counts=True)
+    size = sum(p.nbytes for p in parts)
+    tracemalloc.start()
+    values, found = near_duplicates._recurring(parts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(values, want[counts > 1]) and np.array_equal(found, counts[counts > 1])
+    assert peak < 2 * size and not parts
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng, rows = np.random.default_rng(3), [(1000, None), (1001, ""), (1002, "one two"), (1003, "ONE\ttwo"), (1004, "one two three")]
     passage = words(99, 40)

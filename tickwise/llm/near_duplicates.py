@@ -91,16 +91,26 @@ def _most_different(sizes: np.ndarray) -> np.ndarray:
     return sizes + 2 * (-PERCENT * sizes // (100 + PERCENT))
 
 
+def _recurring(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Values that occur more than once in ``parts``, and how often. The list is emptied, so that values are held twice at most."""
+    values = np.concatenate([np.zeros(0, np.uint64), *parts])
+    parts.clear()
+    values.sort()
+    as_before = np.zeros(len(values) + 1, bool)
+    as_before[1:-1] = values[1:] == values[:-1]
+    first, last = np.flatnonzero(~as_before[:-1] & as_before[1:]), np.flatnonzero(as_before[:-1] & ~as_before[1:])
+    return values[first], last - first + 1
+
+
 def describe(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` and ``bitmap`` of each document; further rows count shingles that recur in a part of the corpus."""
 
     names = ["doc_id", "n_shingles", "set_id", "bitmap", "shingle", "n_docs"]
 
     def recurring(parts: list[np.ndarray]) -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]), return_counts=True)
-        values, counts = values[counts > 1].view(np.int64), counts[counts > 1]
+        values, counts = _recurring(parts)
         none = pa.nulls(len(values), pa.int64())
-        return pa.record_batch([none, none, none, pa.nulls(len(values), pa.binary()), pa.array(values), pa.array(counts)], names=names)
+        return pa.record_batch([none, none, none, pa.nulls(len(values), pa.binary()), pa.array(values.view(np.int64)), pa.array(counts)], names=names)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: list[np.ndarray] = []
@@ -112,7 +122,6 @@ def describe(docs: DataFrame) -> DataFrame:
                 seen.append(hashes)
                 if sum(map(len, seen)) >= COUNTED:
                     yield recurring(seen)
-                    seen = []
         yield recurring(seen)
 
     schema = "doc_id long, n_shingles long, set_id long, bitmap binary, shingle long, n_docs long"
