@@ -151,3 +151,12 @@ def test_mix_meets_its_shares_and_keeps_every_document(spark):
     tokens = {r["de"]: r["n"] for r in mixed.groupBy((F.col("doc_id") >= 1000).alias("de")).agg(F.sum(F.size(F.split(F.trim("text"), " "))).alias("n")).collect()}
     assert tokens[True] / (tokens[True] + tokens[False]) == pytest.approx(0.5, abs=0.05)
     assert mixing.mix(docs.limit(0), labelled, {"en": 0.5, "de": 0.5}).count() == 0
+
+
+def test_mixing_classifies_each_text_once_when_it_copies(spark, capsys):
+    docs = frame(spark, [(k, " ".join(("the", "der")[k % 2] + w for w in words(k, 40))) for k in range(40)])
+    labelled = docs.select("doc_id", F.when(F.col("doc_id") % 2 == 1, "de").otherwise("en").alias("label"))
+    mixed = mixing.mix(docs, labelled, {"en": 0.3, "de": 0.7})
+    capsys.readouterr()
+    mixed.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

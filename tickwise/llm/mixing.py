@@ -110,7 +110,8 @@ def membership(model: DomainModel) -> Callable[[Column], Column]:
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * n_domains, pa.int32()), pa.array(flat.ravel()))
         return pa.StructArray.from_arrays([lists, pa.array(np.concatenate(tokens), pa.int64())], names=["posterior", "tokens"])
 
-    return member
+    # Otherwise a filter on what follows from the result runs it once more, in a worker of its own.
+    return member.asNondeterministic()
 
 
 def _rounded(posterior: Column) -> Column:
