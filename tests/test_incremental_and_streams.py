@@ -125,6 +125,37 @@ def test_waiting_days_give_the_tables_after_each_of_them(spark, scratch, monkeyp
     _same(incremental.maintained_returns(spark, location), returns.daily_returns(bars))
 
 
+def test_anomalies_are_read_from_the_facts_that_concern_them(spark, scratch, monkeypatch):
+    location = os.path.join(scratch, f"facts-{uuid.uuid4().hex[:8]}")
+    infinite = float("inf")  # made-up prices; between two infinite ones, the return isn't a number
+    days = [
+        _bars(spark, [(s, i, 10.0) for s in "AB" for i in range(1, 31)] + [("A", 31, 20.0), ("B", 31, 20.0), ("C", 1, infinite), ("C", 2, infinite)], 1),
+        _bars(spark, [("A", 31, 10.0), ("C", 1, None)], 2),
+    ]
+    everything = days[0].unionByName(days[1])
+    for day in days:
+        incremental.refresh_bar_facts(spark, location, day)
+    needed = incremental.read_bar_facts(spark, location, needed=maintained.concerns_anomalies())
+    assert {(r["symbol"], r["date"].day) for r in needed.collect()} == {("A", 31), ("B", 31), ("C", 2)}
+    _same(incremental.maintained_anomalies(spark, location), returns.anomalies(everything))
+    assert incremental.maintained_anomalies(spark, location, 0).count() == incremental.count_anomalies(spark, location) + 2 == 3
+
+    monkeypatch.setattr(incremental, "COMPACT_AFTER", 1)
+    incremental.refresh_bar_facts(spark, location, days[1])
+    assert needed.schema == incremental.read_bar_facts(spark, location).schema
+    assert incremental.read_bar_facts(spark, location, needed=maintained.concerns_anomalies()).count() == 1
+    _same(incremental.maintained_anomalies(spark, location), returns.anomalies(everything))
+
+
+def test_tables_in_full_without_marks_are_read_whole(spark, scratch):
+    location = os.path.join(scratch, f"facts-{uuid.uuid4().hex[:8]}")
+    bars = _bars(spark, [("A", 1, 10.0), ("A", 2, 20.0)], 1)
+    rows = maintained.merged(spark.createDataFrame([], maintained.STATE_SCHEMA), bars, 0)
+    unmarked = {f"fact_{name}": F.transform(f"fact_{name}", lambda _: F.lit(False)) for name in ("measured", "was_anomaly", "is_anomaly")}
+    arrivals.write_full(rows.withColumns(unmarked), location, 0, [])
+    _same(incremental.maintained_anomalies(spark, location), returns.anomalies(bars))
+
+
 def test_a_stream_stores_the_anomaly_that_a_restated_bar_removes(spark, scratch):
     root, alerts = os.path.join(scratch, f"corrections-{uuid.uuid4().hex[:8]}"), []
     for n, close in enumerate([20.0, 10.0]):
