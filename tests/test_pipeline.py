@@ -218,3 +218,22 @@ def test_catching_up_replaces_only_days_with_bars_and_counts_what_is_new(spark,
     with pytest.raises(checks.AnomalyGateError, match="1"):
         pipeline.catch_up_refresh(raw, bars, lake_root)
     assert spark.read.parquet(f"{lake_root}/fct_anomalies").count() == 1
+
+
+def test_curated_bars_are_found_by_day_without_the_raw_log(spark, lake_root):
+    log = [("A", DT, GOOD_A), ("C", "2026-01-08", "<html>")]
+    pipeline.curate_backfill(_raw(spark, [("A", "2026-01-09", GOOD_A)]), lake_root, f"{lake_root}/quarantine")
+    bars = pipeline.curate_backfill(_raw(spark, log), lake_root, f"{lake_root}/quarantine")
+    assert {r["dt"].isoformat() for r in bars.collect()} == {DT}
+    assert "Join" not in bars._jdf.queryExecution().optimizedPlan().toString()
+    assert pipeline.curate_backfill(_raw(spark, log[1:]), lake_root, f"{lake_root}/quarantine").isEmpty()
+
+
+def test_catching_up_keeps_bars_without_a_snapshot_day(spark, lake_root):
+    day = d.date.fromisoformat
+    known = [("A", "2026-01-02", DT), ("A", "2026-01-01", None), (None, "2026-01-02", None), ("B", None, "2026-01-06"), ("B", "2026-01-02", "2026-01-06")]
+    rows = [(s, date and day(date), 8.0, 8.0, 8.0, 8.0, 100, dt and day(dt)) for s, date, dt in known]
+    bars = spark.createDataFrame(rows + rows, "symbol string, date date, open double, high double, low double, close double, volume long, dt date")
+    for log, found in (([("A", DT, GOOD_A)], {("A", 3, 2), (None, 1, 0), ("B", 1, 0)}), ([("C", DT, "<html>")], {("A", 2, 0), (None, 1, 0), ("B", 1, 0)})):
+        report = pipeline.catch_up_refresh(_raw(spark, log), bars, f"{lake_root}/{len(found)}-{log[0][0]}", fail_on_anomalies=False)
+        assert {(r["symbol"], r["n_bars"], r["n_new_bars"]) for r in report.collect()} == found

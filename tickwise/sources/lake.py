catch_up_refresh: find curated days without reading the log again

Symptom: The refresh read its raw log and its curated files again for each result, to learn which snapshot days they hold, and it read each fact table again to count rows that nobody asked for.
Evidence: Over 5.4 million bars and 23,664 responses on 8 cores, the event log shows 25.1 million rows read in 46 stages with 4.8 million rows of curated files read only for their days.
Fix: The step that stores the curated days returns those that have bars, so their files are chosen by folder and not by a join with the log. The refresh lists the replaced days once and filters by them. It no longer counts the fact tables that it writes.
Effect: at 1 GB of input CPU 1962 -> 1727 s, shuffle 4.73 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 4.28 GB, longest task 69 -> 71 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 12802 -> 10097 s, shuffle 30.35 -> 28.09 GB, spill 0.00 -> 0.00 GB, read 32.69 -> 25.78 GB, longest task 214 -> 161 s, peak JVM execution memory of a task 705 -> 470 MB; with hot keys, at 1 GB of input CPU 2581 -> 1946 s, shuffle 4.73 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 4.28 GB, longest task 115 -> 77 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -121,18 +121,19 @@ def scan_curated_csv(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def refresh_parquet_table(rows: DataFrame, location: str, table: str | None = None) -> int:
+def refresh_parquet_table(rows: DataFrame, location: str, table: str | None = None, count: bool = True) -> int | None:
     """Full refresh of a fact table stored as Parquet at ``location``.
 
     With ``table`` the result is also registered in the session catalog under
-    that name.  Returns the stored row count, read from the written files.
+    that name.  Returns the stored row count, read from the written files,
+    unless ``count`` is false.
     """
     writer = rows.write.mode("overwrite").format("parquet").option("path", location)
     if table:
         writer.saveAsTable(table)
     else:
         writer.save()
-    return rows.sparkSession.read.parquet(location).count()
+    return rows.sparkSession.read.parquet(location).count() if count else None
 
 
 def register_partitioned_csv(
