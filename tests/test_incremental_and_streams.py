@@ -147,6 +147,22 @@ def test_anomalies_are_read_from_the_facts_that_concern_them(spark, scratch, mon
     _same(incremental.maintained_anomalies(spark, location), returns.anomalies(everything))
 
 
+def test_an_arrival_that_reaches_back_is_read_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(maintained, "TAIL_BARS", 25)
+    latest_bars, read = maintained.latest_bars, []
+    monkeypatch.setattr(maintained, "latest_bars", lambda bars: read.append(bars) or latest_bars(bars))
+    location = os.path.join(scratch, f"facts-{uuid.uuid4().hex[:8]}")
+    first = _bars(spark, [(s, i, 10.0) for s in "AB" for i in range(2, 32)], 1)
+    undated = _bars(spark, [("A", 5, 12.0)], 2).withColumn("dt", F.lit(None).cast("date"))
+    late = _bars(spark, [("A", 1, 20.0), ("A", 3, None), ("A", 4, 20.0), ("B", 31, 20.0)] * 2, 2).unionByName(undated)
+    for arrival in (first, late):
+        incremental.refresh_bar_facts(spark, location, arrival)
+    assert len(read) == 2
+    everything = first.unionByName(late)
+    _same(incremental.maintained_returns(spark, location), returns.daily_returns(everything))
+    _same(incremental.maintained_anomalies(spark, location), returns.anomalies(everything))
+
+
 def test_tables_in_full_without_marks_are_read_whole(spark, scratch):
     location = os.path.join(scratch, f"facts-{uuid.uuid4().hex[:8]}")
     bars = _bars(spark, [("A", 1, 10.0), ("A", 2, 20.0)], 1)
